@@ -1,0 +1,65 @@
+"""Reference SQL (DuckDB dialect) for the six dashboard reports, as plain row-by-row joins.
+
+Means are exact and rounded once, half away from zero, using integer
+arithmetic: with sum ``S`` (in hundredths' base units) and count ``N``, the
+rounded mean in hundredths is ``sign(S) * ((200 |S| + N) // (2N))``.
+"""
+
+from reelstar.plans.star_sql import STAR_CTES
+
+TOP_PRODUCTION_COMPANIES_SQL = STAR_CTES + """
+SELECT production_company, CAST(count(*) AS BIGINT) AS movie_count
+FROM dim_movie GROUP BY production_company
+ORDER BY movie_count DESC, production_company ASC NULLS LAST LIMIT 10
+"""
+
+PEOPLE_BY_AGE_SQL = STAR_CTES + """
+SELECT age_category, CAST(count(*) AS BIGINT) AS count
+FROM dim_person GROUP BY age_category ORDER BY count DESC, age_category
+"""
+
+MOVIES_PER_YEAR_SQL = STAR_CTES + """
+SELECT CAST(year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS movie_count
+FROM dim_date JOIN dim_movie ON dim_date.date = dim_movie.date_published
+GROUP BY year ORDER BY year
+"""
+
+GENRE_INCOME_VS_RATING_SQL = STAR_CTES + """
+, joined AS (
+    SELECT m.genre, CAST(m.worldwide_gross_income AS HUGEINT) AS income,
+           CAST(round(f.avg_rating * 10) AS HUGEINT) AS tenths
+    FROM fact_movie f JOIN dim_movie m ON f.fact_movie_id = m.dim_movie_id
+), sums AS (
+    SELECT genre, sum(income) AS s_inc, count(income) AS n_inc, sum(tenths) AS s_rat, count(tenths) AS n_rat
+    FROM joined GROUP BY genre
+)
+SELECT genre,
+    CAST(CAST(CASE WHEN n_inc > 0 THEN sign(s_inc) * ((200 * abs(s_inc) + n_inc) // (2 * n_inc)) END
+         AS DECIMAL(36,0)) * 0.01::DECIMAL(3,2) AS DECIMAL(38,2)) AS avg_income,
+    CAST(CAST(CASE WHEN n_rat > 0 THEN sign(s_rat) * ((20 * abs(s_rat) + n_rat) // (2 * n_rat)) END
+         AS DECIMAL(36,0)) * 0.01::DECIMAL(3,2) AS DECIMAL(5,2)) AS avg_rating
+FROM sums
+ORDER BY avg_income DESC NULLS FIRST, genre ASC NULLS LAST
+"""
+
+TOP_DIRECTORS_SQL = STAR_CTES + """
+, joined AS (
+    SELECT p.name, CAST(round(f.avg_rating * 10) AS HUGEINT) AS tenths
+    FROM fact_movie f JOIN dim_person p ON f.person_id = p.dim_person_id
+), sums AS (
+    SELECT name, sum(tenths) AS s, count(tenths) AS n, count(*) AS c FROM joined GROUP BY name
+)
+SELECT name AS director_name,
+    CAST(CAST(CASE WHEN n > 0 THEN sign(s) * ((20 * abs(s) + n) // (2 * n)) END AS DECIMAL(36,0))
+         * 0.01::DECIMAL(3,2) AS DECIMAL(5,2)) AS avg_rating,
+    CAST(c AS BIGINT) AS movie_count
+FROM sums
+ORDER BY avg_rating DESC NULLS LAST, director_name ASC NULLS LAST LIMIT 5
+"""
+
+LONGEST_MOVIES_SQL = STAR_CTES + """
+SELECT m.title, m.duration, f.avg_rating
+FROM dim_movie m JOIN fact_movie f ON m.dim_movie_id = f.fact_movie_id
+WHERE m.duration IS NOT NULL AND f.avg_rating IS NOT NULL
+ORDER BY m.duration DESC, m.title ASC NULLS LAST, f.avg_rating ASC LIMIT 10
+"""
