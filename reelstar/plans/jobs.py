@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.plans import dashboard, star
+from reelstar.operators import audit
+from reelstar.plans import catalog, dashboard, star
+from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
 from reelstar.sources.warehouse import publish
 
@@ -83,3 +85,179 @@ def top_directors(spark: SparkSession, tables_dir: str, as_of: str | None = None
 def longest_movies(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     t = _star(spark, tables_dir, as_of)
     return dashboard.longest_movies(t["dim_movie"], t["fact_movie"])
+
+
+# ---- delivered files ---------------------------------------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_lines")
+
+
+def load_movie_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "movie")
+
+
+def load_names_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "names")
+
+
+def load_ratings_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "ratings")
+
+
+def load_director_mapping_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "director_mapping")
+
+
+def load_genre_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "genre")
+
+
+def load_role_mapping_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_kind(_landing(spark, tables_dir), "role_mapping")
+
+
+def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.rejects(_landing(spark, tables_dir))
+
+
+def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.file_report(_landing(spark, tables_dir))
+
+
+# ---- audits ------------------------------------------------------------------------------
+
+def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.primary_key_audit(read_staging(spark, tables_dir).tables())
+
+
+def foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.foreign_key_audit(read_staging(spark, tables_dir).tables())
+
+
+def staging_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.staging_constraint_audit(read_staging(spark, tables_dir).tables())
+
+
+def ratings_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.ratings_range_audit(read_table(spark, tables_dir, "ratings"))
+
+
+# ---- catalogue analytics -----------------------------------------------------------------
+
+def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    s = read_staging(spark, tables_dir).tables()
+    return [s[n] for n in names]
+
+
+def year_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.year_date_mismatch(*_t(spark, tables_dir, "movie"))
+
+
+def person_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.person_name_collisions(*_t(spark, tables_dir, "person"))
+
+
+def movie_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.movie_band_distribution(*_t(spark, tables_dir, "movie"))
+
+
+def rating_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.rating_band_distribution(*_t(spark, tables_dir, "ratings"))
+
+
+def releases_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.releases_by_month(*_t(spark, tables_dir, "movie"))
+
+
+def language_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.language_breakdown(*_t(spark, tables_dir, "movie"))
+
+
+def movies_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.movies_per_country(*_t(spark, tables_dir, "movie"))
+
+
+def company_year_income_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.company_year_income_rollup(*_t(spark, tables_dir, "movie"))
+
+
+def company_top_grossers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.company_top_grossers(*_t(spark, tables_dir, "movie"))
+
+
+def top_production_companies_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.top_production_companies_distinct(*_t(spark, tables_dir, "movie"))
+
+
+def movies_per_year_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.movies_per_year_distinct(*_t(spark, tables_dir, "movie", "genre"))
+
+
+def duration_rating_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.duration_rating_correlation(*_t(spark, tables_dir, "movie", "ratings"))
+
+
+def approx_vote_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.year_vote_quantiles(*_t(spark, tables_dir, "movie", "ratings"))
+
+
+def approx_heavy_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.heavy_companies(*_t(spark, tables_dir, "movie"))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.genre_pair_cooccurrence(*_t(spark, tables_dir, "genre"))
+
+
+def vote_weighted_genre_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.vote_weighted_genre_rating(*_t(spark, tables_dir, "genre", "ratings"))
+
+
+def genre_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.genre_year_trend(*_t(spark, tables_dir, "genre", "movie"))
+
+
+def top_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.top_movies_per_genre(*_t(spark, tables_dir, "genre", "ratings"))
+
+
+def genre_income_rating_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.genre_income_rating_correlation(*_t(spark, tables_dir, "genre", "movie", "ratings"))
+
+
+def approx_distinct_people_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.people_per_genre_estimate(*_t(spark, tables_dir, "genre", "role_mapping", "director_mapping"))
+
+
+def prolific_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.prolific_people(*_t(spark, tables_dir, "role_mapping", "director_mapping", "person"))
+
+
+def cast_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.cast_size_distribution(*_t(spark, tables_dir, "role_mapping"))
+
+
+def director_genre_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.director_genre_share(*_t(spark, tables_dir, "director_mapping", "genre"))
+
+
+def director_actor_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.director_actor_overlap(*_t(spark, tables_dir, "director_mapping", "role_mapping"))
+
+
+def director_age_at_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.director_age_at_release(*_t(spark, tables_dir, "director_mapping", "person", "movie"))
+
+
+def known_for_movies_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.known_for_movies_explode(*_t(spark, tables_dir, "person", "movie"))
+
+
+def people_by_age_distinct(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    person, role = _t(spark, tables_dir, "person", "role_mapping")
+    return catalog.people_by_age_distinct(person, role, as_of)
+
+
+def top_directors_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.top_directors_distinct(*_t(spark, tables_dir, "director_mapping", "person", "ratings"))
