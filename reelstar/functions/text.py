@@ -8,9 +8,6 @@ small vectorised pandas UDF over Arrow batches.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,36 +20,43 @@ def split_list(text: Column) -> Column:
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 
-_SPACE = re.compile(r"\s+")
-# Dash and hyphen characters U+2010-U+2015 and the minus sign U+2212, folded to '-'.
-_DASHES = dict.fromkeys([0x2010, 0x2011, 0x2012, 0x2013, 0x2014, 0x2015, 0x2212], "-")
+def _normalizer(form: str, strip_marks: bool, fold_dashes: bool):
+    """A pandas UDF applying one Unicode normal form and folding.
+
+    The UDF is built inside this function so that it is shipped to Python
+    workers by value and needs nothing but the standard library there.
+    """
+
+    @F.pandas_udf(T.StringType())
+    def normalize(values: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
 
+        space = _re.compile(r"\s+")
+        # Dash and hyphen characters U+2010-U+2015 and the minus sign U+2212, folded to '-'.
+        dashes = dict.fromkeys([0x2010, 0x2011, 0x2012, 0x2013, 0x2014, 0x2015, 0x2212], "-")
 
-def _person_name_key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", s)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACE.sub(" ", stripped.casefold().strip())
+        def one(s):
+            text = _ud.normalize(form, s)
+            if strip_marks:
+                text = "".join(ch for ch in text if not _ud.combining(ch))
+            if fold_dashes:
+                text = text.translate(dashes)
+            return space.sub(" ", text.strip()).casefold()
 
+        return values.map(one, na_action="ignore")
 
-def _label_key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    text = unicodedata.normalize("NFKC", s).translate(_DASHES)
-    return _SPACE.sub(" ", text.strip()).casefold()
+    return normalize
 
 
-@F.pandas_udf(T.StringType())
-def person_name_key(names: pd.Series) -> pd.Series:
-    """Name matching key: NFKD, combining marks removed, case-folded, spaces collapsed."""
-    return names.map(_person_name_key, na_action="ignore")
+def person_name_key(names: Column) -> Column:
+    """Name matching key: NFKD, combining marks removed, case-folded, outer spaces removed, inner runs one space."""
+    return _normalizer("NFKD", True, False)(names)
 
 
-@F.pandas_udf(T.StringType())
-def label_key(labels: pd.Series) -> pd.Series:
+def label_key(labels: Column) -> Column:
     """Label matching key: NFKC, dashes as '-', outer spaces removed, inner runs one space, case-folded."""
-    return labels.map(_label_key, na_action="ignore")
+    return _normalizer("NFKC", False, True)(labels)
 
 
 def collapse_spaces(text: Column) -> Column:

@@ -10,9 +10,10 @@ return a reader of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstar.operators import audit
-from reelstar.plans import catalog, dashboard, star
+from reelstar.plans import catalog, dashboard, network, star
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
 from reelstar.sources.warehouse import publish
@@ -261,3 +262,57 @@ def people_by_age_distinct(spark: SparkSession, tables_dir: str, as_of: str | No
 
 def top_directors_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.top_directors_distinct(*_t(spark, tables_dir, "director_mapping", "person", "ratings"))
+
+
+# ---- dimension builders on other tables ---------------------------------------------------
+
+def calendar_dimension_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension over the calendar dates of event timestamps."""
+    events = read_table(spark, tables_dir, "events")
+    return star.date_dimension(events.select(F.to_date("ts").alias("d")), "d")
+
+
+def clock_dimension_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time dimension over event timestamps, each stored as its hour."""
+    events = read_table(spark, tables_dir, "events")
+    return star.time_dimension(events, "ts", truncate=True)
+
+
+def releases_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_staging(spark, tables_dir)
+    return star.releases_by_weekday(star.dim_movie(s.movie, s.genre), star.dim_date(s.movie))
+
+
+def fact_row_multiplicity(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    s = read_staging(spark, tables_dir)
+    return star.fact_row_multiplicity(
+        s.ratings, star.dim_movie(s.movie, s.genre),
+        star.dim_person(s.person, s.role_mapping, s.director_mapping, as_of), star.dim_time(s.movie),
+    )
+
+
+# ---- networks and clean-up ---------------------------------------------------------------
+
+def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.collaboration_components(*_t(spark, tables_dir, "role_mapping", "director_mapping"))
+
+
+def degrees_from_person(spark: SparkSession, tables_dir: str, source: str = network.PLACEHOLDER) -> DataFrame:
+    role, director = _t(spark, tables_dir, "role_mapping", "director_mapping")
+    return network.degrees_from_person(role, director, source)
+
+
+def person_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.person_pagerank(*_t(spark, tables_dir, "role_mapping", "director_mapping"))
+
+
+def person_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.person_duplicate_clusters(*_t(spark, tables_dir, "person"))
+
+
+def genre_label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.genre_label_normalization(*_t(spark, tables_dir, "genre"))
+
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.similar_titles(*_t(spark, tables_dir, "movie"))

@@ -187,3 +187,45 @@ def build_star(movie: DataFrame, person: DataFrame, ratings: DataFrame, director
     dt = dim_time(movie)
     fm = fact_movie(ratings, dm, dp, dd, dt)
     return {"dim_movie": dm, "dim_person": dp, "dim_date": dd, "dim_time": dt, "fact_movie": fm}
+
+
+def releases_by_weekday(dim_movie_df: DataFrame, dim_date_df: DataFrame) -> DataFrame:
+    """dim_movie rows and distinct movies per weekday of publication, with the dimension's labels."""
+    joined = dim_movie_df.select("dim_movie_id", F.col("date_published").alias("date")).join(
+        dim_date_df.select("date", "day_of_week", "day_of_week_name"), "date"
+    )
+    return joined.groupBy("day_of_week", "day_of_week_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("movie_rows"),
+        F.countDistinct("dim_movie_id").cast("bigint").alias("movies"),
+    ).select("day_of_week", "day_of_week_name", "movie_rows", "movies")
+
+
+def fact_row_multiplicity(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
+                          dim_time_df: DataFrame) -> DataFrame:
+    """Per rated movie: its ratings rows, dim_movie rows, directing dim_person rows and fact rows.
+
+    Fact rows are computed from the factors, without building the fact:
+    ratings rows x person rows x (sum over its dated dim_movie rows of the
+    movie rows published that day).
+    """
+    per_day = dim_time_df.groupBy(F.col("timestamp").alias("date_published")).agg(F.count(F.lit(1)).alias("_t"))
+    movie_rows = dim_movie_df.select(F.col("dim_movie_id").alias("movie_id"), "date_published")
+    per_movie = movie_rows.join(per_day, "date_published", "left").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("genre_rows"),
+        F.sum(F.when(F.col("date_published").isNotNull(), F.col("_t")).otherwise(0)).alias("_same_day"),
+    )
+    persons = dim_person_df.where(F.col("starred_movie_id").isNotNull()).groupBy(
+        F.col("starred_movie_id").alias("movie_id")
+    ).agg(F.count(F.lit(1)).alias("person_rows"))
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_rows"))
+    j = rated.join(per_movie, "movie_id", "left").join(persons, "movie_id", "left")
+    g = F.coalesce(F.col("genre_rows"), F.lit(0))
+    p = F.coalesce(F.col("person_rows"), F.lit(0))
+    same_day = F.coalesce(F.col("_same_day"), F.lit(0))
+    return j.select(
+        "movie_id",
+        F.col("rating_rows").cast("bigint"),
+        g.cast("bigint").alias("genre_rows"),
+        p.cast("bigint").alias("person_rows"),
+        (F.col("rating_rows") * p * same_day).cast("bigint").alias("fact_rows"),
+    )
