@@ -9,14 +9,17 @@ return a reader of what was written.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import audit
-from reelstar.plans import catalog, dashboard, network, star
+from reelstar.plans import catalog, changes, dashboard, network, star
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
-from reelstar.sources.warehouse import publish
+from reelstar.sources.warehouse import publish, replace
 
 NAMESPACE = "film_star"
 
@@ -316,3 +319,50 @@ def genre_label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.similar_titles(*_t(spark, tables_dir, "movie"))
+
+
+# ---- merges and history ------------------------------------------------------------------
+
+HISTORY_NAMESPACE = "film_history"
+AS_OF_TIME = "2026-01-01 00:00:00"
+
+
+def _merge_namespace(tables_dir: str) -> str:
+    """Namespace of the merge targets seeded from one folder of staging tables."""
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    return f"film_staging_{digest}"
+
+
+def movie_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered movie rows into the stored movie table (seeded from ``movie``), in place."""
+    base = read_table(spark, tables_dir, "movie")
+    delivery = _landing(spark, tables_dir)
+    return replace(
+        lambda current: changes.movie_upsert(base if current is None else current, delivery),
+        spark, _merge_namespace(tables_dir), "movie",
+    )
+
+
+def person_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered names rows into the stored person table (seeded from ``person``), in place."""
+    base = read_table(spark, tables_dir, "person")
+    delivery = _landing(spark, tables_dir)
+    return replace(
+        lambda current: changes.person_upsert(base if current is None else current, delivery),
+        spark, _merge_namespace(tables_dir), "person",
+    )
+
+
+def movie_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    movie, revisions = read_table(spark, tables_dir, "movie"), read_table(spark, tables_dir, "movie_revisions")
+    return publish(changes.movie_scd2_history(movie, revisions), HISTORY_NAMESPACE, "movie_history")
+
+
+def movie_as_of(spark: SparkSession, tables_dir: str, at: str = AS_OF_TIME) -> DataFrame:
+    movie, revisions = read_table(spark, tables_dir, "movie"), read_table(spark, tables_dir, "movie_revisions")
+    return changes.movie_as_of(changes.movie_scd2_history(movie, revisions), at)
+
+
+def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    person = read_table(spark, tables_dir, "person")
+    return publish(changes.person_scd2_history(person, _landing(spark, tables_dir)), HISTORY_NAMESPACE, "person_history")

@@ -52,8 +52,7 @@ def kind_of(file_name: Column) -> Column:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -64,7 +63,7 @@ def split_fields(line: Column) -> Column:
 def field_value(raw: Column) -> Column:
     """Text value of one raw field: unquoted, ``""`` decoded, NULL for empty or ``\\N``."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.expr("substring(_raw, 2, length(_raw) - 2)"), '""', '"')
+    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
     return (
         F.when(quoted, inner)
         .when((raw == F.lit("")) | (raw == F.lit("\\N")), F.lit(None).cast("string"))
@@ -73,44 +72,40 @@ def field_value(raw: Column) -> Column:
 
 
 def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
-    """(typed value, parses) for a text value; NULL text parses as NULL."""
+    """(typed value, parses) for a non-NULL text value."""
     if type_name == "bigint":
-        ok = text.rlike(BIGINT_PATTERN) & F.expr("try_cast(_t AS BIGINT)").isNotNull()
-        return F.when(ok, F.expr("try_cast(_t AS BIGINT)")), ok
-    if type_name == "date":
-        ok = text.rlike(DATE_PATTERN) & F.expr("try_to_date(_t, 'yyyy-MM-dd')").isNotNull()
-        return F.when(ok, F.expr("try_to_date(_t, 'yyyy-MM-dd')")), ok
-    if type_name.startswith("decimal"):
-        ok = text.rlike(DECIMAL_PATTERN)
-        return F.when(ok, text.cast(type_name)), ok
-    return text, F.lit(True)
+        value = F.when(text.rlike(BIGINT_PATTERN), text.try_cast("bigint"))
+    elif type_name == "date":
+        value = F.when(text.rlike(DATE_PATTERN), F.call_function("try_to_date", text, F.lit("yyyy-MM-dd")))
+    elif type_name.startswith("decimal"):
+        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(type_name))
+    else:
+        return text, F.lit(True)
+    return value, value.isNotNull()
 
 
 def parse_kind(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Judge the lines of one kind: typed columns in file order plus ``reason`` (NULL if valid).
 
     ``lines`` holds distinct ``(file_name, line_no, line)`` rows of that kind.
+    The line is split and its fields decoded once, into an array; checks and
+    casts then read array elements.
     """
     n = len(spec.file_order)
-    fields = lines.withColumn("_fields", split_fields(_strip_cr(F.col("line"))))
-    cols = {}
-    checks_type, checks_required, checks_length = [], [], []
-    staged = fields
+    texts = F.transform(split_fields(_strip_cr(F.col("line"))), field_value)
+    fields = lines.withColumn("_v", texts).withColumn("_n", F.size("_v"))
+    values, type_ok, required_ok, length_ok = [], [], [], []
     for i, name in enumerate(spec.file_order):
         col = spec.column(name)
-        staged = staged.withColumn("_raw", F.col("_fields")[i])
-        staged = staged.withColumn(f"_text_{i}", F.when(F.size("_fields") == n, field_value(F.col("_raw"))))
-        text = F.col(f"_text_{i}")
-        staged = staged.withColumn("_t", text)
-        typed, parses = _typed(F.col("_t"), col.type)
-        staged = staged.withColumn(f"_val_{i}", typed).withColumn(f"_ok_{i}", F.col("_t").isNull() | parses)
-        cols[name] = F.col(f"_val_{i}").alias(name)
-        checks_type.append(F.col(f"_ok_{i}"))
+        text = F.when(F.col("_n") == n, F.col("_v")[i])
+        typed, parses = _typed(text, col.type)
+        values.append(typed.alias(name))
+        if col.type != "string":
+            type_ok.append(text.isNull() | parses)
         if col.required:
-            checks_required.append(F.col(f"_text_{i}").isNotNull())
+            required_ok.append(text.isNotNull())
         if col.max_length is not None:
-            checks_length.append(F.col(f"_text_{i}").isNull() | (F.length(F.col(f"_text_{i}")) <= col.max_length))
-    staged = staged.drop("_raw", "_t")
+            length_ok.append(text.isNull() | (F.length(text) <= col.max_length))
 
     def all_of(conds: list[Column]) -> Column:
         out = F.lit(True)
@@ -118,13 +113,15 @@ def parse_kind(lines: DataFrame, spec: TableSpec) -> DataFrame:
             out = out & c
         return out
 
-    reason = (
-        F.when(F.size("_fields") != n, F.lit("field_count"))
-        .when(~all_of(checks_type), F.lit("type"))
-        .when(~all_of(checks_required), F.lit("required"))
-        .when(~all_of(checks_length), F.lit("length"))
+    return fields.select(
+        *lines.columns,
+        F.when(F.col("_n") != n, F.lit("field_count"))
+        .when(~all_of(type_ok), F.lit("type"))
+        .when(~all_of(required_ok), F.lit("required"))
+        .when(~all_of(length_ok), F.lit("length"))
+        .alias("reason"),
+        *values,
     )
-    return staged.select(*lines.columns, reason.alias("reason"), *cols.values())
 
 
 def judge_lines(landing: DataFrame) -> DataFrame:
