@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import audit
-from reelstar.plans import catalog, changes, dashboard, network, star
+from reelstar.plans import catalog, changes, dashboard, etl, network, star
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
 from reelstar.sources.warehouse import publish, replace
@@ -366,3 +366,27 @@ def movie_as_of(spark: SparkSession, tables_dir: str, at: str = AS_OF_TIME) -> D
 def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     person = read_table(spark, tables_dir, "person")
     return publish(changes.person_scd2_history(person, _landing(spark, tables_dir)), HISTORY_NAMESPACE, "person_history")
+
+
+# ---- whole jobs --------------------------------------------------------------------------
+
+def etl_full_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Delivered files to the published star in namespace ``film_dw``."""
+    return etl.run_etl(spark, f"{tables_dir.rstrip('/')}/landing_lines.parquet", "film_dw", as_of)
+
+
+def star_schema_build(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Staging tables of a folder to the published star in namespace ``film_star``."""
+    return etl.build_star_schema(spark, read_staging(spark, tables_dir), NAMESPACE, as_of)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Star build plus the six stored dashboard reports in namespace ``film_dashboard``."""
+    return etl.refresh_dashboard(spark, read_staging(spark, tables_dir), "film_dashboard", as_of)
+
+
+def star_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Merge the delivery into staging and refresh the star in namespace ``film_star_current``."""
+    return etl.refresh_star_after_delivery(
+        spark, read_staging(spark, tables_dir), _landing(spark, tables_dir), "film_star_current", as_of
+    )
