@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import audit
-from reelstar.plans import catalog, changes, dashboard, etl, network, star
+from reelstar.plans import catalog, changes, dashboard, etl, models, network, star
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
-from reelstar.sources.warehouse import publish, replace
+from reelstar.sources.warehouse import ensure_namespace, publish, replace, table_path
 
 NAMESPACE = "film_star"
 
@@ -390,3 +390,24 @@ def star_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str |
     return etl.refresh_star_after_delivery(
         spark, read_staging(spark, tables_dir), _landing(spark, tables_dir), "film_star_current", as_of
     )
+
+
+# ---- models ------------------------------------------------------------------------------
+
+MODEL_NAMESPACE = "film_models"
+
+
+def rating_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the rating model, store it, and score every movie."""
+    movie, genre, ratings = _t(spark, tables_dir, "movie", "genre", "ratings")
+    ensure_namespace(spark, MODEL_NAMESPACE)
+    path = table_path(spark, MODEL_NAMESPACE, "rating_predictor")
+    return publish(models.rating_predictor(movie, genre, ratings, path), MODEL_NAMESPACE, "rating_predictions")
+
+
+def income_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the income model, store it, and estimate missing and holdout incomes."""
+    movie, genre, ratings = _t(spark, tables_dir, "movie", "genre", "ratings")
+    ensure_namespace(spark, MODEL_NAMESPACE)
+    path = table_path(spark, MODEL_NAMESPACE, "income_model")
+    return publish(models.income_imputation(movie, genre, ratings, path), MODEL_NAMESPACE, "income_estimates")
