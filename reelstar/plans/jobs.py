@@ -19,6 +19,7 @@ from reelstar.operators import audit
 from reelstar.plans import catalog, changes, dashboard, etl, models, network, star
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
+from reelstar.streaming import feeds
 from reelstar.sources.warehouse import ensure_namespace, publish, replace, table_path
 
 NAMESPACE = "film_star"
@@ -411,3 +412,29 @@ def income_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_namespace(spark, MODEL_NAMESPACE)
     path = table_path(spark, MODEL_NAMESPACE, "income_model")
     return publish(models.income_imputation(movie, genre, ratings, path), MODEL_NAMESPACE, "income_estimates")
+
+
+# ---- rating snapshot feed (streaming) ----------------------------------------------------
+
+def _feed(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/rating_snapshots.parquet"
+
+
+def rating_snapshot_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_dedup(spark, _feed(tables_dir))
+
+
+def rating_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_latest_ratings(spark, _feed(tables_dir), read_table(spark, tables_dir, "ratings"))
+
+
+def daily_vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_daily_votes(spark, _feed(tables_dir))
+
+
+def late_snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_late_arrivals(spark, _feed(tables_dir))
+
+
+def hourly_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_hourly(spark, _feed(tables_dir))

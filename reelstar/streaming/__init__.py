@@ -1,0 +1 @@
+"""Structured Streaming jobs: the rating snapshot feed and the landing area."""
