@@ -63,7 +63,7 @@ def read_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def load_file(spark: SparkSession, path: str, kind: str, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Typed rows of one delivered file (table column order) and its rejected lines."""
     lines = read_lines(spark, path, kind).persist()
-    rejected = landing.rejects(lines)
+    rejected = landing.kind_rejects(lines, kind)
     if on_error == "fail":
         bad = rejected.limit(5).collect()
         if bad:

@@ -149,6 +149,14 @@ def load_kind(landing: DataFrame, kind: str, with_arrival: bool = False) -> Data
     return judged.where(F.col("reason").isNull()).select("file_name", "line_no", *spec.file_order, *extra)
 
 
+def kind_rejects(lines: DataFrame, kind: str) -> DataFrame:
+    """Rejected lines of one kind's lines, with the first rule each breaks."""
+    judged = parse_kind(distinct_lines(lines), BY_KIND[kind])
+    return judged.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", F.lit(kind).alias("kind"), "reason", "line"
+    )
+
+
 def rejects(landing: DataFrame) -> DataFrame:
     """Quarantine: every delivered line that does not load, with the first rule it breaks."""
     return judge_lines(landing).where(F.col("reason").isNotNull()).select(
