@@ -91,7 +91,7 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) ->
     return visited.select("node", F.col("distance").cast("int"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 200) -> DataFrame:
     """PageRank of the weighted co-membership graph, where a link weighs its shared groups.
 
     With ``x(u) = rank(u) / W(u)`` and ``W(u)`` the total link weight of
@@ -114,9 +114,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     start = (F.col("W") + F.lit(1.0)) / F.lit(total_w + n)
     ranks = _cut(deg.select("node", "W", "deg", start.alias("rank")))
     base = (1.0 - damping) / n
+    dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         x = ranks.select("node", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
-        dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
         group_sum = e.join(x, "node").groupBy("group").agg(F.sum("x").alias("S"))
         received = e.join(group_sum, "group").groupBy("node").agg(F.sum("S").alias("in_sum"))
         new = (
@@ -129,8 +129,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
             )
         )
         new = _cut(new)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        # one small job per round: the largest relative change and the next round's dangling mass
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
+        ).first()
         ranks = new.drop("old")
-        if change is not None and change < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tol:
             break
     return ranks.select("node", "rank")

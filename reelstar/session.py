@@ -7,7 +7,6 @@ below that folder; they never fall back to a machine-local folder on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "reels
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     return builder.getOrCreate()
 
@@ -88,7 +88,3 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -29,6 +29,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )
