@@ -10,8 +10,9 @@ query resumes from its checkpoint.
 Aggregations run in update mode: each batch emits the new state of every key
 it touched.  The current table is therefore the row of the latest batch per
 key (:func:`latest_state`), which is the final state whatever the batching.
-Deduplication keeps its keys in state only until the watermark on the
-ingestion instant passes them, so state stays bounded.
+Deduplication keeps every key it has seen, so late and out-of-order
+copies are recognised; a watermark-bounded variant is available for feeds
+that arrive in ingestion order.
 
 Feed timestamps are UTC wall-clock values without zone; watermarks need
 instants, so they are converted explicitly (:func:`utc_instant`) and the
@@ -90,13 +91,22 @@ def delay_seconds(spark: SparkSession, observed: Column, ingested: Column) -> Co
     return F.floor(delay_micros(spark, observed, ingested) / F.lit(1_000_000)).cast("bigint")
 
 
-def distinct_snapshots(feed: DataFrame) -> DataFrame:
-    """The feed with redelivered snapshots dropped (copies are identical, ingestion time included)."""
+def distinct_snapshots(feed: DataFrame, bounded_by_ingestion: bool = False) -> DataFrame:
+    """The feed with redelivered snapshots dropped.
+
+    By default every snapshot id seen stays in state, so a copy is recognised
+    however late or out of order it arrives.  With ``bounded_by_ingestion``
+    the state is kept only for ``DEDUP_DELAY`` of ingestion time, which bounds
+    state but assumes the feed arrives in ingestion order.
+    """
     spark = feed.sparkSession
+    if not bounded_by_ingestion:
+        return feed.dropDuplicates(["snapshot_id"])
     return (
         feed.withColumn("_ing", utc_instant(spark, F.col("ingested_at")))
         .withWatermark("_ing", DEDUP_DELAY)
         .dropDuplicates(["snapshot_id", "_ing"])
+        .drop("_ing")
     )
 
 
@@ -136,7 +146,7 @@ def latest_state(log: DataFrame, key: list[str]) -> DataFrame:
 
 def dedup_snapshots(feed: DataFrame, sink: str, checkpoint: str) -> None:
     """Append each snapshot once to the sink."""
-    run_stream(distinct_snapshots(feed).drop("_ing"), sink, checkpoint, mode="append")
+    run_stream(distinct_snapshots(feed), sink, checkpoint, mode="append")
 
 
 def stored_snapshots(spark: SparkSession, sink: str) -> DataFrame:
@@ -209,19 +219,17 @@ def late_snapshot_report(spark: SparkSession, sink: str) -> DataFrame:
 def _kept_hourly(feed: DataFrame) -> DataFrame:
     spark = feed.sparkSession
     on_time = feed.where(delay_micros(spark, F.col("observed_at"), F.col("ingested_at")) <= LATE_LIMIT_SECONDS * 1_000_000)
-    return on_time.withColumn("_hour", F.date_trunc("hour", utc_instant(spark, F.col("observed_at")))).withWatermark(
-        "_hour", f"{LATE_LIMIT_SECONDS} seconds"
-    )
+    return on_time.withColumn("_hour", F.date_trunc("hour", utc_instant(spark, F.col("observed_at"))))
 
 
 def track_hourly_windows(feed: DataFrame, sink: str, checkpoint: str) -> None:
     """Hourly observation windows of on-time snapshots: snapshot count and largest vote count.
 
-    Snapshots ingested more than 48 hours after observation are ignored; the
-    watermark trails the observation hour by the same 48 hours, so no kept
-    snapshot is ever late for its window and window state is dropped after.
+    Snapshots ingested more than 48 hours after observation are ignored.
+    Window state is kept for every hour seen, so out-of-order arrival never
+    loses a kept snapshot; each batch emits the windows it changed.
     """
-    kept = _kept_hourly(feed).dropDuplicates(["snapshot_id", "_hour"])
+    kept = _kept_hourly(feed).dropDuplicates(["snapshot_id"])
     counts = kept.groupBy(F.window("_hour", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("snapshots"), F.max("total_votes").alias("max_votes")
     ).select(F.col("w.start").alias("window_instant"), "snapshots", "max_votes")
