@@ -12,7 +12,6 @@ or a run restarted after a stop, produces identical tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstar.plans import changes, dashboard, star
 from reelstar.sources import landing
@@ -134,7 +133,3 @@ def refresh_star_after_delivery(spark: SparkSession, staging: Staging, landing_l
 def published_star(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     """Readers of the five published star tables."""
     return {name: read_published(spark, namespace, name) for name in STAR_TABLES}
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()

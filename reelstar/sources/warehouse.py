@@ -110,9 +110,3 @@ def retire(spark: SparkSession, namespace: str, names: list[str]) -> list[str]:
             spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
             dropped.append(name)
     return dropped
-
-
-def register_staging(spark: SparkSession, namespace: str, name: str, df: DataFrame) -> None:
-    """Register a staging table in the namespace (written by ``publish`` or a loader)."""
-    ensure_namespace(spark, namespace)
-    publish(df, namespace, name)
