@@ -19,16 +19,18 @@ from reelstar.llm.expressions import bound, has_word, row_key, words_in
 #: Word frequencies are counted in this many hash buckets; a bucket's count orders its words.
 BUCKETS = 1 << 16
 NAME_BITS = 54
+#: Room for rounding where sizes are compared with fractions.
+SLACK = 1e-9
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``id`` (of the line's text), ``spot`` (where it stands, in reading order) and ``line``, for lines with a word.
+    """For lines with a word: ``key`` (of the document's row), ``id`` (of the line's text), ``spot`` and ``line``.
 
-    Documents are read by ``doc_id``, those without one last.
+    Spots sort in reading order: by ``doc_id``, documents without one last, then by line number.
     """
     split = documents.select("doc_id", row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    spot = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "line_no").alias("spot")
-    return split.where(has_word(F.col("line"))).select(F.xxhash64("line").alias("id"), spot, "line")
+    spot = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no").alias("spot")
+    return split.where(has_word(F.col("line"))).select("key", F.xxhash64("line").alias("id"), spot, "line")
 
 
 def _rarity(documents: DataFrame) -> Column:
@@ -49,28 +51,35 @@ def _tokens(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(names, ranked)))
 
 
-def similar_lines(different: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids whose ``tokens`` have at least the given Jaccard similarity."""
-    size = F.size("tokens")
+def _candidates(different: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """Pairs of line ids, ``early`` before ``late``, that pass all filters for the given Jaccard similarity."""
     flag = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))
-    summary = F.aggregate("tokens", F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(flag(t)))
-    prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * similarity).cast("int") + 1)
-    heads = different.select("id", size.alias("n"), summary.alias("bits"), F.posexplode(prefix).alias("place", "token"))
+    head = lambda tokens: F.struct(
+        F.size(tokens).alias("n"),
+        F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(flag(t))).alias("bits"),
+        F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * similarity).cast("int") + 1).alias("prefix"),
+    )
+    heads = different.select("id", "spot", bound(_tokens(F.col("line"), rarity), head).alias("head"))
+    heads = heads.select("id", "spot", "head.n", "head.bits", F.posexplode("head.prefix").alias("place", "token"))
     a, b = heads.alias("a"), heads.alias("b")
     least = similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n"))  # words that similar sets share
-    slack = 1e-9
     near = (
-        (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id"))
-        & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - slack)
-        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= least - slack)
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= F.col("a.n") + F.col("b.n") - 2 * least + slack)
+        (F.col("a.token") == F.col("b.token"))
+        & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - SLACK)
+        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= least - SLACK)
+        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= F.col("a.n") + F.col("b.n") - 2 * least + SLACK)
+        & (F.struct("a.spot", "a.id") < F.struct("b.spot", "b.id"))
     )
-    pairs = a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    first = different.select(F.col("id").alias("a"), F.col("tokens").alias("x"), F.col("spot").alias("spot_a"))
-    second = different.select(F.col("id").alias("b"), F.col("tokens").alias("y"), F.col("spot").alias("spot_b"))
+    return a.join(b, near).select(F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()
+
+
+def _verified(pairs: DataFrame, different: DataFrame, similarity: float) -> DataFrame:
+    """The ``late`` lines of those pairs whose whole word sets are similar."""
+    texts = different.select("id", "line")
+    both = pairs.join(texts.toDF("late", "y"), "late").join(texts.toDF("early", "x"), "early")
+    sets = both.select("late", F.array_distinct(words_in(F.col("x"))).alias("x"), F.array_distinct(words_in(F.col("y"))).alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    alike = common >= similarity * (F.size("x") + F.size("y") - common) - slack
-    return pairs.join(first, "a").join(second, "b").where(alike).select("a", "b", "spot_a", "spot_b")
+    return sets.where(common >= similarity * (F.size("x") + F.size("y") - common) - SLACK).select("late").distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -79,16 +88,20 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     A line is repeated if an earlier line, in this or another document, has at least the given similarity;
     lines are judged as they stand in the input.  Lines without a word are never repeated.  Exact repeats of
     a document's row count as that one row.
+
+    One similar line is enough, so each line is first verified against one candidate.  Only lines for which
+    that fails meet all of theirs.
     """
     lines = _lines(documents)
-    different = lines.groupBy("id").agg(F.min(F.struct("spot", "line")).alias("first"))
-    different = different.select("id", "first.spot", "first.line")
-    tokens = _tokens(F.col("line"), _rarity(documents))
-    pairs = similar_lines(different.select("id", "spot", tokens.alias("tokens")), similarity)
-    later = pairs.select(F.when(F.col("spot_a") < F.col("spot_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
-    verdicts = different.select("id", F.col("spot").alias("first")).join(later.withColumn("late", F.lit(True)), "id", "left")
-    judged = lines.select("id", "spot").join(verdicts, "id").where((F.col("spot") > F.col("first")) | F.col("late"))
-    return judged.groupBy("spot.key").agg(F.sort_array(F.collect_set("spot.line_no")).alias("removed"))
+    different = lines.groupBy("id").agg(F.min(F.struct("spot", "line")).alias("first")).select("id", "first.spot", "first.line")
+    pairs = _candidates(different, _rarity(documents), similarity)
+    tried = pairs.groupBy("late").agg(F.min("early").alias("early"))
+    sure = _verified(tried, different, similarity)
+    others = pairs.join(tried.join(sure, "late", "left_anti").toDF("late", "done"), "late").where("early <> done")
+    late = sure.union(_verified(others.select("late", "early"), different, similarity))
+    verdicts = different.select("id", F.col("spot").alias("first")).join(late.select(F.col("late").alias("id"), F.lit(True).alias("late")), "id", "left")
+    judged = lines.select("key", "id", "spot").join(verdicts, "id").where((F.col("spot") > F.col("first")) | F.col("late"))
+    return judged.groupBy("key").agg(F.sort_array(F.collect_set("spot.line_no")).alias("removed"))
 
 
 def line_report(documents: DataFrame) -> DataFrame:
