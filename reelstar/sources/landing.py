@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 from reelstar.sources.tables import BY_KIND, STAGING, TableSpec
 
-# One field: runs of plain characters, quoted runs, or an unterminated quote to the end.
-FIELD_PATTERN = r'(?:^|;)((?:[^;"]+|"[^"]*"|"[^"]*\z)*)'
+# One field behind its ``;``: runs of plain characters, quoted runs, or an unterminated quote to the end.
+# Possessive repeats never go back, so a line with very many quotes needs no deep stack.
+FIELD_PATTERN = r';((?:[^;"]++|"[^"]*+(?:"|\z))*+)'
 BIGINT_PATTERN = r"^-?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_PATTERN = r"^-?[0-9]{1,2}(\.[0-9])?\z"
@@ -57,7 +58,7 @@ def _strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Raw fields of a line (quotes still on), split on ``;`` outside quotes."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

@@ -7,6 +7,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.sources import landing
 from reelstar.sources.tables import BY_KIND
@@ -142,3 +143,13 @@ def test_file_report_partitions_lines(spark, tables):
     distinct = lines.dropDuplicates(["file_name", "line_no"]).count()
     assert sum(r.lines for r in report) == distinct
     assert all(r.loaded + r.rejected == r.lines for r in report)
+
+
+def test_very_many_quotes_and_a_leading_separator(spark):
+    # made-up lines: one field of doubled quotes, and lines whose first field is empty
+    from reelstar.sources.landing import split_fields
+
+    quoted = '"' + '""' * 50_000 + '"'
+    df = spark.createDataFrame([(quoted + ";b",), (";Drama",), (";tt1;Drama",), ("",)], "line string")
+    found = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+    assert found == [[quoted, "b"], ["", "Drama"], ["", "tt1", "Drama"], [""]]
