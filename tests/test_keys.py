@@ -31,3 +31,13 @@ def test_time_dimension_plan_has_no_single_partition_exchange(spark):
     # only the per-partition offset table (one row per range partition) may be gathered
     assert len(detail) <= 1
     assert plan.count("Exchange") >= 1
+
+
+def test_keys_stay_dense_when_exchanges_are_not_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(200_000).select(F.xxhash64("id").alias("k"))
+        ids = number_distinct(df, "k", "id").agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
+        assert tuple(ids) == (1, 200_000, 200_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
