@@ -32,7 +32,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared groups.
 
     ``edges`` holds distinct ``(node, group)`` rows.  Each round gives every
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     e = _cut(edges)
     labels = _cut(e.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         group_label = e.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         new = e.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("label"))
         new = _cut(new)
@@ -91,51 +91,37 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) ->
     return visited.select("node", F.col("distance").cast("int"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank of the weighted co-membership graph, where a link weighs its shared groups.
 
-    With ``x(u) = rank(u) / W(u)`` and ``W(u)`` the total link weight of
-    ``u``, the mass a node receives is ``sum over its groups g of (S_g -
-    x(v))``, where ``S_g`` sums ``x`` over the group; nodes without links
-    spread their rank evenly.  Iterates until the largest relative change of
-    a rank is below ``tol``.  Returns ``(node, rank)``.
+    With ``x(u) = rank(u) / W(u)`` and ``W(u)`` the total link weight of ``u``, the mass a node receives
+    is ``sum over its groups g of (S_g - x(v))``, where ``S_g`` sums ``x`` over the group.  Nodes without
+    links spread their rank evenly; all of them have the same rank, which follows from their number.
+
+    Links have no direction, so the error of plain iteration only ever shrinks along real eigenvalues of
+    at most ``damping``.  Chebyshev steps, which mix in the rank before last, then shrink it by 0.56 a
+    round instead of 0.85.  Rounds go on until the largest relative change of a rank is below ``tol``.
+    Returns ``(node, rank)``.
     """
     e = _cut(edges)
     sizes = e.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    deg = e.join(sizes, "group").groupBy("node").agg(
+    nodes = _cut(e.join(sizes, "group").groupBy("node").agg(
         F.sum(F.col("size") - 1).cast("double").alias("W"), F.count(F.lit(1)).cast("double").alias("deg")
-    )
-    deg = _cut(deg)
-    n = deg.count()
+    ))
+    n, alone, total = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("W") == 0), F.sum("W")).first()
     if n == 0:
         return edges.sparkSession.createDataFrame([], "node string, rank double")
-    total_w = deg.agg(F.sum("W")).first()[0] or 0.0
-    # start near the fixed point: for an undirected graph the walk is close to weight-proportional
-    start = (F.col("W") + F.lit(1.0)) / F.lit(total_w + n)
-    ranks = _cut(deg.select("node", "W", "deg", start.alias("rank")))
-    base = (1.0 - damping) / n
-    dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        x = ranks.select("node", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
+    lonely = (1.0 - damping) / (n - damping * alone)  # also what every linked node receives without its links
+    start = F.lit(lonely) + F.col("W") * ((1.0 - n * lonely) / max(total, 1.0))
+    linked = _cut(nodes.where("W > 0").select("node", "W", "deg", start.alias("rank"), start.alias("before")))
+    weight, change = 1.0, 1.0 if alone < n else 0.0
+    while change >= tol:
+        x = linked.select("node", (F.col("rank") / F.col("W")).alias("x"))
         group_sum = e.join(x, "node").groupBy("group").agg(F.sum("x").alias("S"))
         received = e.join(group_sum, "group").groupBy("node").agg(F.sum("S").alias("in_sum"))
-        new = (
-            ranks.join(received, "node", "left").join(x, "node")
-            .select(
-                "node", "W", "deg", F.col("rank").alias("old"),
-                (F.lit(base) + F.lit(damping) * (
-                    F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("deg") * F.col("x") + F.lit(dangling / n)
-                )).alias("rank"),
-            )
-        )
-        new = _cut(new)
-        # one small job per round: the largest relative change and the next round's dangling mass
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "rank")
+        plain = lonely + damping * (F.col("in_sum") - F.col("deg") * F.col("rank") / F.col("W"))
+        step = (weight * (plain - F.col("before")) + F.col("before")).alias("rank")
+        linked = _cut(linked.join(received, "node").select("node", "W", "deg", step, F.col("rank").alias("before")))
+        change = linked.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
+        weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
+    return nodes.where("W = 0").select("node", F.lit(lonely).alias("rank")).union(linked.select("node", "rank"))
