@@ -21,7 +21,7 @@ def split_list(text: Column) -> Column:
 
 
 def _normalizer(form: str, strip_marks: bool, fold_dashes: bool):
-    """A pandas UDF applying one Unicode normal form and folding.
+    """A pandas UDF applying one Unicode normal form, if any, and folding.
 
     The UDF is built inside this function so that it is shipped to Python
     workers by value and needs nothing but the standard library there.
@@ -37,7 +37,7 @@ def _normalizer(form: str, strip_marks: bool, fold_dashes: bool):
         dashes = dict.fromkeys([0x2010, 0x2011, 0x2012, 0x2013, 0x2014, 0x2015, 0x2212], "-")
 
         def one(s):
-            text = _ud.normalize(form, s)
+            text = _ud.normalize(form, s) if form else s
             if strip_marks:
                 text = "".join(ch for ch in text if not _ud.combining(ch))
             if fold_dashes:
@@ -60,5 +60,5 @@ def label_key(labels: Column) -> Column:
 
 
 def collapse_spaces(text: Column) -> Column:
-    """Lower-case, trim and collapse runs of white space to one space."""
-    return F.regexp_replace(F.trim(F.lower(text)), r"\s+", " ")
+    """Case-fold, trim and collapse runs of any white space to one space."""
+    return _normalizer("", False, False)(text)

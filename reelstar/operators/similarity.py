@@ -52,7 +52,8 @@ def similar_pairs(items: DataFrame, id_col: str, text_col: str, threshold: float
     feats = items.select(F.col(id_col).alias("id"), shingles(F.col(text_col), k).alias("grams")).where(
         F.size("grams") > 0
     )
-    sig = feats.select("id", "grams", minhash(F.col("grams"), bands * rows).alias("mh"))
+    # bound to a variable, the k-grams are made once and not for every seed
+    sig = feats.select("id", "grams", F.transform(F.array("grams"), lambda grams: minhash(grams, bands * rows))[0].alias("mh"))
     keyed = sig.select(
         "id",
         F.posexplode(

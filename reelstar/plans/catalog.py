@@ -219,7 +219,7 @@ def genre_pair_cooccurrence(genre: DataFrame) -> DataFrame:
     weighted = sets.where(F.size("labels") > 1).groupBy("labels").agg(F.count(F.lit(1)).alias("movies"))
     idx = weighted.select("labels", "movies", F.posexplode("labels").alias("i", "genre_a"))
     pairs = idx.select(
-        "genre_a", "movies", F.explode(F.slice("labels", F.col("i") + 2, F.lit(1_000_000))).alias("genre_b")
+        "genre_a", "movies", F.explode(F.slice("labels", F.col("i") + 2, F.size("labels"))).alias("genre_b")
     )
     return pairs.groupBy("genre_a", "genre_b").agg(F.sum("movies").cast("bigint").alias("movies"))
 
@@ -277,12 +277,15 @@ def genre_income_rating_correlation(genre: DataFrame, movie: DataFrame, ratings:
 
 
 def people_per_genre_estimate(genre: DataFrame, role_mapping: DataFrame, director_mapping: DataFrame,
-                              rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct people credited on each genre's movies (HyperLogLog++)."""
+                              precision: int = 14) -> DataFrame:
+    """Estimated distinct people credited on each genre's movies.
+
+    The sketch counts small sets exactly and is within about one percent beyond, at ``2 ** precision`` registers.
+    """
     credits = role_mapping.select("movie_id", "name_id").unionByName(director_mapping.select("movie_id", "name_id"))
     credits = credits.distinct()
     j = _genre_pairs(genre).join(credits, "movie_id")
-    return j.groupBy("genre").agg(F.approx_count_distinct("name_id", rsd).cast("double").alias("people_estimate"))
+    return j.groupBy("genre").agg(F.hll_sketch_estimate(F.hll_sketch_agg("name_id", precision)).cast("double").alias("people_estimate"))
 
 
 # ---- people ------------------------------------------------------------------------------

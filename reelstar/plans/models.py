@@ -64,8 +64,8 @@ def movie_features(movie: DataFrame, genre: DataFrame, ratings: DataFrame, with_
     return f.select(*cols)
 
 
-def _pipeline(feature_cols: list[str], loss: str, seed: int = 7) -> Pipeline:
-    genres = CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=1.0)
+def _pipeline(feature_cols: list[str], labels: int, loss: str, seed: int = 7) -> Pipeline:
+    genres = CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=max(1, labels))
     assemble = VectorAssembler(inputCols=["genre_vec", *feature_cols], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, stepSize=0.1,
                        lossType=loss, seed=seed, subsamplingRate=0.8)
@@ -75,7 +75,8 @@ def _pipeline(feature_cols: list[str], loss: str, seed: int = 7) -> Pipeline:
 def _fit(features: DataFrame, labels: DataFrame, loss: str) -> PipelineModel:
     train = features.join(labels, "movie_id").where(~is_holdout(F.col("movie_id")))
     feature_cols = [c for c in features.columns if c.startswith("f_")]
-    return _pipeline(feature_cols, loss).fit(train)
+    labels_in_use = train.select(F.explode("genres")).distinct().count()
+    return _pipeline(feature_cols, labels_in_use, loss).fit(train)
 
 
 def rating_labels(ratings: DataFrame) -> DataFrame:

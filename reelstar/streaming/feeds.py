@@ -40,8 +40,6 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
-# How far ingestion may run out of order within the feed before a repeat is no longer recognised.
-DEDUP_DELAY = "1 hour"
 # Snapshots observed more than this before their ingestion are too late for the hourly windows.
 LATE_LIMIT_SECONDS = 48 * 3600
 
@@ -91,23 +89,12 @@ def delay_seconds(spark: SparkSession, observed: Column, ingested: Column) -> Co
     return F.floor(delay_micros(spark, observed, ingested) / F.lit(1_000_000)).cast("bigint")
 
 
-def distinct_snapshots(feed: DataFrame, bounded_by_ingestion: bool = False) -> DataFrame:
+def distinct_snapshots(feed: DataFrame) -> DataFrame:
     """The feed with redelivered snapshots dropped.
 
-    By default every snapshot id seen stays in state, so a copy is recognised
-    however late or out of order it arrives.  With ``bounded_by_ingestion``
-    the state is kept only for ``DEDUP_DELAY`` of ingestion time, which bounds
-    state but assumes the feed arrives in ingestion order.
+    Every snapshot id seen stays in state, so a copy is recognised however late or out of order it arrives.
     """
-    spark = feed.sparkSession
-    if not bounded_by_ingestion:
-        return feed.dropDuplicates(["snapshot_id"])
-    return (
-        feed.withColumn("_ing", utc_instant(spark, F.col("ingested_at")))
-        .withWatermark("_ing", DEDUP_DELAY)
-        .dropDuplicates(["snapshot_id", "_ing"])
-        .drop("_ing")
-    )
+    return feed.dropDuplicates(["snapshot_id"])
 
 
 def run_stream(df: DataFrame, sink: str, checkpoint: str, mode: str = "update",

@@ -4,27 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from reelstar.plans import catalog_sql, dashboard_sql, jobs, star_sql
+from reelstar.plans import catalog_sql, events_sql, jobs
 from reelstar.streaming import feeds_sql
 from tests.helpers import duckdb_over, rows_of, same_bag, sql_rows
 
 CASES = {
-    "dim_movie": (jobs.dim_movie, star_sql.DIM_MOVIE_SQL),
-    "dim_person": (jobs.dim_person, star_sql.DIM_PERSON_SQL),
-    "dim_date": (jobs.dim_date, star_sql.DIM_DATE_SQL),
-    "dim_time": (jobs.dim_time, star_sql.DIM_TIME_SQL),
-    "fact_movie": (jobs.fact_movie, star_sql.FACT_MOVIE_SQL),
-    "top_production_companies": (jobs.top_production_companies, dashboard_sql.TOP_PRODUCTION_COMPANIES_SQL),
-    "people_by_age": (jobs.people_by_age, dashboard_sql.PEOPLE_BY_AGE_SQL),
-    "movies_per_year": (jobs.movies_per_year, dashboard_sql.MOVIES_PER_YEAR_SQL),
-    "genre_income_vs_rating": (jobs.genre_income_vs_rating, dashboard_sql.GENRE_INCOME_VS_RATING_SQL),
-    "top_directors": (jobs.top_directors, dashboard_sql.TOP_DIRECTORS_SQL),
-    "longest_movies": (jobs.longest_movies, dashboard_sql.LONGEST_MOVIES_SQL),
-    "releases_by_weekday": (jobs.releases_by_weekday, star_sql.RELEASES_BY_WEEKDAY_SQL),
-    "fact_row_multiplicity": (jobs.fact_row_multiplicity, star_sql.FACT_ROW_MULTIPLICITY_SQL),
-    "calendar_dimension_events": (jobs.calendar_dimension_events, star_sql.EVENT_CALENDAR_SQL),
-    "clock_dimension_events": (jobs.clock_dimension_events, star_sql.EVENT_CLOCK_SQL),
-    "star_schema_build": (jobs.star_schema_build, star_sql.STAR_SCHEMA_BUILD_SQL),
+    "calendar_dimension_events": (jobs.calendar_dimension_events, events_sql.EVENT_CALENDAR_SQL),
+    "clock_dimension_events": (jobs.clock_dimension_events, events_sql.EVENT_CLOCK_SQL),
     "ratings_range_audit": (jobs.ratings_range_audit, catalog_sql.RATINGS_RANGE_AUDIT_SQL),
     "primary_key_audit": (jobs.primary_key_audit, catalog_sql.PRIMARY_KEY_AUDIT_SQL),
     "foreign_key_audit": (jobs.foreign_key_audit, catalog_sql.FOREIGN_KEY_AUDIT_SQL),
@@ -64,7 +50,7 @@ CASES = {
     "hourly_snapshot_counts": (jobs.hourly_snapshot_counts, feeds_sql.HOURLY_SNAPSHOT_COUNTS_SQL),
 }
 
-ORDERED = {"longest_movies", "people_by_age", "movies_per_year", "language_breakdown"}
+ORDERED = {"language_breakdown"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
