@@ -66,17 +66,17 @@ def text_blocks(
     for batch in batches:
         if not batch.num_rows:
             continue
-        column = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "").cast(pa.large_string())
-        column = pc.utf8_lower(column) if lower else column
-        _, places, content = column.buffers()
-        offsets = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1]
-        data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
-        part = (offsets[:-1] - offsets[0]) // size * len(column) + np.arange(len(column)) // rows
+        column = batch.column(batch.schema.get_field_index(text))
+        before = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        part = before // size * len(column) + np.arange(len(column)) // rows
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(column)]
         for low, high in zip(cuts, cuts[1:]):
-            yield Block(
-                batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-            )
+            texts = pc.fill_null(column.slice(low, high - low), "").cast(pa.large_string())
+            texts = pc.utf8_lower(texts) if lower else texts
+            _, places, content = texts.buffers()
+            offsets = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+            data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
+            yield Block(batch.slice(low, high - low), data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def map_blocks(
@@ -87,6 +87,7 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, **cut):
             yield function(block)
+        pa.default_memory_pool().release_unused()  # the worker stays, beside whatever stage runs next
 
     return frame.mapInArrow(run, StructType([*(frame.schema[k] for k in keep), *StructType.fromDDL(schema)]))
 
