@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.expressions import bound, has_word, row_key, words_in
+from reelstar.session import run_folder
 
 #: Word frequencies are counted in this many hash buckets; a bucket's count orders its words.
 BUCKETS = 1 << 16
@@ -43,43 +44,92 @@ def _rarity(documents: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<long>")
 
 
-def _tokens(line: Column, rarity: Column) -> Column:
-    """The line's distinct words as numbers that sort by rarity, then by hash."""
-    names = F.transform(words_in(line), lambda w: F.xxhash64(w))
+def _tokens(names: Column, rarity: Column) -> Column:
+    """Distinct words, given by their hashes, as numbers that sort by rarity, then by hash."""
     level = lambda h: F.get(rarity, h.bitwiseAND(BUCKETS - 1).cast("int"))
     ranked = lambda h: F.shiftleft(level(h), NAME_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - NAME_BITS))
     return F.sort_array(F.array_distinct(F.transform(names, ranked)))
 
 
-def _candidates(different: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Pairs of line ids, ``early`` before ``late``, that pass all filters for the given Jaccard similarity."""
+def _heads(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """For each different line, what the search needs of it: ``id``, first ``spot``, number ``n`` of words, ``bits``, ``prefix`` and ``ends``.
+
+    The prefix holds 32-bit hashes; words that share one only add a pair to verify.  The ends are the lowest
+    and the highest hash of all words, which near copies of a line mostly share.
+    """
     flag = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))
-    head = lambda tokens: F.struct(
+    short = lambda t: (t.bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int")
+    head = lambda tokens, names: F.struct(
         F.size(tokens).alias("n"),
         F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(flag(t))).alias("bits"),
-        F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * similarity).cast("int") + 1).alias("prefix"),
+        F.transform(F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(F.size(tokens) * similarity).cast("int") + 1), short).alias("prefix"),
+        F.array(F.array_min(names), F.array_max(names)).alias("ends"),
     )
-    heads = different.select("id", "spot", bound(_tokens(F.col("line"), rarity), head).alias("head"))
-    heads = heads.select("id", "spot", "head.n", "head.bits", F.posexplode("head.prefix").alias("place", "token"))
-    a, b = heads.alias("a"), heads.alias("b")
-    least = similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n"))  # words that similar sets share
+    names = F.transform(words_in(F.col("line")), lambda w: F.xxhash64(w))
+    found = bound(names, lambda names: bound(_tokens(names, rarity), lambda tokens: head(tokens, names)))
+    read = lines.select("id", F.struct("spot", found.alias("head")).alias("first"))
+    return read.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.spot", "first.head.*")
+
+
+def _may_match(a: str, b: str, similarity: float) -> Column:
+    """Whether sizes and summaries of the lines ``a`` and ``b`` allow the given similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    return (F.least(n, m) >= similarity * F.greatest(n, m) - SLACK) & (differ <= (n + m) * (1 - similarity) / (1 + similarity) + SLACK)
+
+
+def _leading_pairs(heads: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each line with the first line that shares one of its ends."""
+    line = F.struct("spot", "id", "n", "bits").alias("line")
+    leads = heads.select(F.explode("ends").alias("end"), line)
+    joined = leads.join(leads.groupBy("end").agg(F.min("line").alias("first")), "end")
+    pairs = joined.where((F.col("line.id") != F.col("first.id")) & _may_match("line", "first", similarity))
+    return pairs.select(F.col("first.id").alias("x"), F.col("line.id").alias("y")).distinct()
+
+
+def _pairs(heads: DataFrame, late: DataFrame, similarity: float) -> DataFrame:
+    """All pairs that pass the filters and hold a line that is not known to be ``late``.
+
+    Of two lines, the one whose prefix ends at a rarer word has in it all shared words up to there; past it,
+    it has only the rest of its own words to share.  So prefixes that share too few words rule a pair out.
+    """
+    known = heads.join(late.withColumn("late", F.lit(True)), "id", "left")
+    rows = known.select("id", "n", "bits", F.col("late").isNull().alias("open"), F.posexplode("prefix").alias("place", "token"))
+    a, b = rows.alias("a"), rows.alias("b")
     near = (
         (F.col("a.token") == F.col("b.token"))
-        & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - SLACK)
-        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= least - SLACK)
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= F.col("a.n") + F.col("b.n") - 2 * least + SLACK)
-        & (F.struct("a.spot", "a.id") < F.struct("b.spot", "b.id"))
+        & (F.col("a.id") < F.col("b.id"))
+        & (F.col("a.open") | F.col("b.open"))
+        & _may_match("a", "b", similarity)
     )
-    return a.join(b, near).select(F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()
+    met = a.join(b, near).groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+    found = met.agg(F.count("*").alias("shared"), F.min("a.place").alias("i"), F.min("b.place").alias("j"))
+    least = similarity / (1 + similarity) * (F.col("n") + F.col("m"))  # words that similar sets share
+    enough = F.col("shared") + F.ceil(F.greatest("n", "m") * similarity) - 1 >= least - SLACK
+    return found.where(enough & (F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= least - SLACK)).select("x", "y")
+
 
+def _verified(pairs: DataFrame, lines: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """``id`` of the later line of each pair whose whole word sets are similar.
 
-def _verified(pairs: DataFrame, different: DataFrame, similarity: float) -> DataFrame:
-    """The ``late`` lines of those pairs whose whole word sets are similar."""
-    texts = different.select("id", "line")
-    both = pairs.join(texts.toDF("late", "y"), "late").join(texts.toDF("early", "x"), "early")
-    sets = both.select("late", F.array_distinct(words_in(F.col("x"))).alias("x"), F.array_distinct(words_in(F.col("y"))).alias("y"))
+    Pairs are stored first.  Spark then knows how many lines are in question, and while they are few it
+    looks them up where the documents are read, instead of shuffling all texts.
+    """
+    pairs = _stored(pairs, f"{folder}/pairs")
+    asked = _stored(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), f"{folder}/asked")
+    texts = lines.join(asked, "id", "left_semi").groupBy("id").agg(F.min(F.struct("spot", "line")).alias("first"))
+    x, y = (texts.select(F.col("id").alias(c), F.struct("first.spot", "id", "first.line").alias(f"line_{c}")) for c in "xy")
+    both = pairs.join(x, "x").join(y, "y").select(F.greatest("line_x", "line_y")["id"].alias("id"), *(
+        F.array_distinct(words_in(F.col(f"line_{c}.line"))).alias(c) for c in "xy"
+    ))
     common = F.size(F.array_intersect("x", "y"))
-    return sets.where(common >= similarity * (F.size("x") + F.size("y") - common) - SLACK).select("late").distinct()
+    similar = both.where(common >= similarity * (F.size("x") + F.size("y") - common) - SLACK)
+    return _stored(similar.select("id").distinct(), f"{folder}/late")
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -89,17 +139,15 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines are judged as they stand in the input.  Lines without a word are never repeated.  Exact repeats of
     a document's row count as that one row.
 
-    One similar line is enough, so each line is first verified against one candidate.  Only lines for which
-    that fails meet all of theirs.
+    One similar line is enough, so each line first meets only the first line with the same lowest or highest word hash.
+    That settles nearly all of a large group of near copies, whose lines then need not meet each other.
     """
+    folder = run_folder(documents.sparkSession, "lines")
     lines = _lines(documents)
-    different = lines.groupBy("id").agg(F.min(F.struct("spot", "line")).alias("first")).select("id", "first.spot", "first.line")
-    pairs = _candidates(different, _rarity(documents), similarity)
-    tried = pairs.groupBy("late").agg(F.min("early").alias("early"))
-    sure = _verified(tried, different, similarity)
-    others = pairs.join(tried.join(sure, "late", "left_anti").toDF("late", "done"), "late").where("early <> done")
-    late = sure.union(_verified(others.select("late", "early"), different, similarity))
-    verdicts = different.select("id", F.col("spot").alias("first")).join(late.select(F.col("late").alias("id"), F.lit(True).alias("late")), "id", "left")
+    heads = _stored(_heads(lines, _rarity(documents), similarity), f"{folder}/heads")
+    sure = _verified(_leading_pairs(heads, similarity), lines, f"{folder}/leading", similarity)
+    late = sure.union(_verified(_pairs(heads, sure, similarity), lines, f"{folder}/all", similarity)).distinct()
+    verdicts = heads.select("id", F.col("spot").alias("first")).join(late.withColumn("late", F.lit(True)), "id", "left")
     judged = lines.select("key", "id", "spot").join(verdicts, "id").where((F.col("spot") > F.col("first")) | F.col("late"))
     return judged.groupBy("key").agg(F.sort_array(F.collect_set("spot.line_no")).alias("removed"))
 
