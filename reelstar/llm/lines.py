@@ -18,7 +18,7 @@ from reelstar.llm.expressions import bound, has_word, row_key, words_in
 from reelstar.session import run_folder
 
 #: Word frequencies are counted in this many hash buckets; a bucket's count orders its words.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 NAME_BITS = 54
 #: Room for rounding where sizes are compared with fractions.
 SLACK = 1e-9
@@ -87,7 +87,7 @@ def _leading_pairs(heads: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.col("first.id").alias("x"), F.col("line.id").alias("y")).distinct()
 
 
-def _pairs(heads: DataFrame, late: DataFrame, similarity: float) -> DataFrame:
+def _pairs(heads: DataFrame, late: DataFrame, folder: str, similarity: float) -> DataFrame:
     """All pairs that pass the filters and hold a line that is not known to be ``late``.
 
     Of two lines, the one whose prefix ends at a rarer word has in it all shared words up to there; past it,
@@ -96,17 +96,23 @@ def _pairs(heads: DataFrame, late: DataFrame, similarity: float) -> DataFrame:
     known = heads.join(late.withColumn("late", F.lit(True)), "id", "left")
     rows = known.select("id", "n", "bits", F.col("late").isNull().alias("open"), F.posexplode("prefix").alias("place", "token"))
     a, b = rows.alias("a"), rows.alias("b")
+    least = lambda n, m: similarity / (1 + similarity) * (n + m) - SLACK  # words that similar sets share
     near = (
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.id") < F.col("b.id"))
         & (F.col("a.open") | F.col("b.open"))
+        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= least(F.col("a.n"), F.col("b.n")))
         & _may_match("a", "b", similarity)
     )
-    met = a.join(b, near).groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
-    found = met.agg(F.count("*").alias("shared"), F.min("a.place").alias("i"), F.min("b.place").alias("j"))
-    least = similarity / (1 + similarity) * (F.col("n") + F.col("m"))  # words that similar sets share
-    enough = F.col("shared") + F.ceil(F.greatest("n", "m") * similarity) - 1 >= least - SLACK
-    return found.where(enough & (F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= least - SLACK)).select("x", "y")
+    met = _stored(a.join(b, near).select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct(), f"{folder}/met")
+    asked = _stored(met.select(F.explode(F.array("x", "y")).alias("id")).distinct(), f"{folder}/met_lines")
+    prefixes = heads.join(asked, "id", "left_semi")
+    x, y = (prefixes.select(F.col("id").alias(c), F.struct("n", "prefix").alias(f"head_{c}")) for c in "xy")
+    n, m = F.col("head_x.n"), F.col("head_y.n")
+    twice = F.size("head_x.prefix") - F.size(F.array_distinct("head_x.prefix"))  # words of one line with one hash
+    shared = F.size(F.array_intersect("head_x.prefix", "head_y.prefix")) + twice
+    enough = shared + F.ceil(F.greatest(n, m) * similarity) - 1 >= least(n, m)
+    return met.join(x, "x").join(y, "y").where(enough).select("x", "y")
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, folder: str, similarity: float) -> DataFrame:
@@ -146,7 +152,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = _lines(documents)
     heads = _stored(_heads(lines, _rarity(documents), similarity), f"{folder}/heads")
     sure = _verified(_leading_pairs(heads, similarity), lines, f"{folder}/leading", similarity)
-    late = sure.union(_verified(_pairs(heads, sure, similarity), lines, f"{folder}/all", similarity)).distinct()
+    late = sure.union(_verified(_pairs(heads, sure, folder, similarity), lines, f"{folder}/all", similarity)).distinct()
     verdicts = heads.select("id", F.col("spot").alias("first")).join(late.withColumn("late", F.lit(True)), "id", "left")
     judged = lines.select("key", "id", "spot").join(verdicts, "id").where((F.col("spot") > F.col("first")) | F.col("late"))
     return judged.groupBy("key").agg(F.sort_array(F.collect_set("spot.line_no")).alias("removed"))
