@@ -11,12 +11,10 @@ Aggregations run in update mode: each batch emits the new state of every key
 it touched.  The current table is therefore the row of the latest batch per
 key (:func:`latest_state`), which is the final state whatever the batching.
 Deduplication keeps every key it has seen, so late and out-of-order
-copies are recognised; a watermark-bounded variant is available for feeds
-that arrive in ingestion order.
+copies are recognised.
 
-Feed timestamps are UTC wall-clock values without zone; watermarks need
-instants, so they are converted explicitly (:func:`utc_instant`) and the
-session time zone does not matter.
+Feed timestamps are UTC wall-clock values without zone and are never turned
+into local time, so the session time zone does not matter.
 """
 
 from __future__ import annotations
@@ -41,19 +39,7 @@ SNAPSHOT_SCHEMA = T.StructType([
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
 # Snapshots observed more than this before their ingestion are too late for the hourly windows.
-LATE_LIMIT_SECONDS = 48 * 3600
-
-
-def utc_instant(spark: SparkSession, wall_clock: Column) -> Column:
-    """The instant of a UTC wall-clock ``timestamp_ntz`` value, as a ``timestamp``."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_clock).cast("timestamp")
-
-
-def utc_wall_clock(spark: SparkSession, instant: Column) -> Column:
-    """The UTC wall-clock ``timestamp_ntz`` value of an instant."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), instant.cast("timestamp_ntz"))
+LATE_LIMIT_HOURS = 48
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
@@ -79,14 +65,10 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return stream_source(spark, path, SNAPSHOT_SCHEMA, max_files_per_trigger)
 
 
-def delay_micros(spark: SparkSession, observed: Column, ingested: Column) -> Column:
-    """Microseconds from observation to ingestion."""
-    return F.unix_micros(utc_instant(spark, ingested)) - F.unix_micros(utc_instant(spark, observed))
-
-
-def delay_seconds(spark: SparkSession, observed: Column, ingested: Column) -> Column:
-    """Whole seconds from observation to ingestion, rounded down."""
-    return F.floor(delay_micros(spark, observed, ingested) / F.lit(1_000_000)).cast("bigint")
+def delay_seconds(delay: Column) -> Column:
+    """Whole seconds of a day-time interval, rounded down."""
+    part = lambda unit: F.extract(F.lit(unit), delay)
+    return F.floor(part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("bigint")
 
 
 def distinct_snapshots(feed: DataFrame) -> DataFrame:
@@ -184,12 +166,11 @@ def daily_vote_growth(spark: SparkSession, sink: str) -> DataFrame:
 
 def track_late_arrivals(feed: DataFrame, sink: str, checkpoint: str) -> None:
     """Per UTC ingestion day: snapshots, those more than a day late, and the worst delay."""
-    spark = feed.sparkSession
-    d = distinct_snapshots(feed).withColumn("_delay", delay_micros(spark, F.col("observed_at"), F.col("ingested_at")))
+    d = distinct_snapshots(feed).withColumn("_delay", F.col("ingested_at") - F.col("observed_at"))
     per_day = d.groupBy(F.to_date("ingested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.sum(F.when(F.col("_delay") > 86400 * 1_000_000, 1).otherwise(0)).alias("late_snapshots"),
-        F.floor(F.max("_delay") / F.lit(1_000_000)).alias("max_delay_seconds"),
+        F.sum(F.when(F.col("_delay") > F.make_dt_interval(days=F.lit(1)), 1).otherwise(0)).alias("late_snapshots"),
+        F.max(delay_seconds(F.col("_delay"))).alias("max_delay_seconds"),
     )
     run_stream(per_day, sink, checkpoint)
 
@@ -204,9 +185,9 @@ def late_snapshot_report(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _kept_hourly(feed: DataFrame) -> DataFrame:
-    spark = feed.sparkSession
-    on_time = feed.where(delay_micros(spark, F.col("observed_at"), F.col("ingested_at")) <= LATE_LIMIT_SECONDS * 1_000_000)
-    return on_time.withColumn("_hour", F.date_trunc("hour", utc_instant(spark, F.col("observed_at"))))
+    """Snapshots that arrived in time, with the UTC hour ``w`` of their observation."""
+    on_time = feed.where(F.col("ingested_at") - F.col("observed_at") <= F.make_dt_interval(hours=F.lit(LATE_LIMIT_HOURS)))
+    return on_time.withColumn("w", F.window("observed_at", "1 hour").start)
 
 
 def track_hourly_windows(feed: DataFrame, sink: str, checkpoint: str) -> None:
@@ -216,31 +197,26 @@ def track_hourly_windows(feed: DataFrame, sink: str, checkpoint: str) -> None:
     Window state is kept for every hour seen, so out-of-order arrival never
     loses a kept snapshot; each batch emits the windows it changed.
     """
-    kept = _kept_hourly(feed).dropDuplicates(["snapshot_id"])
-    counts = kept.groupBy(F.window("_hour", "1 hour").alias("w")).agg(
+    counts = _kept_hourly(feed).dropDuplicates(["snapshot_id"]).groupBy(F.col("w").alias("window_start")).agg(
         F.count(F.lit(1)).alias("snapshots"), F.max("total_votes").alias("max_votes")
-    ).select(F.col("w.start").alias("window_instant"), "snapshots", "max_votes")
+    )
     run_stream(counts, f"{sink}/counts", f"{checkpoint}/counts")
 
 
 def track_hourly_movies(feed: DataFrame, sink: str, checkpoint: str) -> None:
     """Distinct movies per hourly observation window: each (movie, hour) is counted once."""
-    movies = _kept_hourly(feed).dropDuplicates(["movie_id", "_hour"]).groupBy(
-        F.window("_hour", "1 hour").alias("w")
-    ).agg(F.count(F.lit(1)).alias("movies")).select(F.col("w.start").alias("window_instant"), "movies")
+    movies = _kept_hourly(feed).dropDuplicates(["movie_id", "w"]).groupBy(F.col("w").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("movies")
+    )
     run_stream(movies, f"{sink}/movies", f"{checkpoint}/movies")
 
 
 def hourly_snapshot_counts(spark: SparkSession, sink: str) -> DataFrame:
-    counts = latest_state(read_log(spark, f"{sink}/counts", "window_instant timestamp, snapshots bigint, "
-                                   "max_votes bigint"), ["window_instant"])
-    movies = latest_state(read_log(spark, f"{sink}/movies", "window_instant timestamp, movies bigint"),
-                          ["window_instant"])
-    j = counts.join(movies, "window_instant")
-    return j.select(
-        utc_wall_clock(spark, F.col("window_instant")).alias("window_start"),
-        F.col("snapshots").cast("bigint"), F.col("movies").cast("bigint"), F.col("max_votes").cast("bigint"),
-    )
+    counts = latest_state(read_log(spark, f"{sink}/counts", "window_start timestamp_ntz, snapshots bigint, "
+                                   "max_votes bigint"), ["window_start"])
+    movies = latest_state(read_log(spark, f"{sink}/movies", "window_start timestamp_ntz, movies bigint"),
+                          ["window_start"])
+    return counts.join(movies, "window_start").select("window_start", "snapshots", "movies", "max_votes")
 
 
 # ---- runners over a stored feed ----------------------------------------------------------
