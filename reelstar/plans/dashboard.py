@@ -12,7 +12,7 @@ with NULL last, so every top-k is unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.numeric import rounded_mean
@@ -50,12 +50,18 @@ def movies_per_year(dim_movie: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def _fact_per_movie(fact: DataFrame) -> DataFrame:
-    """Fact rows, rating sum (tenths) and non-NULL rating count per movie id."""
-    return fact.groupBy(F.col("fact_movie_id").alias("movie_id")).agg(
-        F.count(F.lit(1)).cast(WIDE).alias("fact_rows"),
-        F.sum((F.col("avg_rating") * 10).cast(WIDE)).cast(WIDE).alias("rating_tenths"),
-        F.count("avg_rating").cast(WIDE).alias("rating_n"),
+def _weight(fact: DataFrame) -> Column:
+    """How many fact rows a row stands for: its ``time_rows`` in a weighted fact, else one."""
+    return (F.col("time_rows") if "time_rows" in fact.columns else F.lit(1)).cast(WIDE)
+
+
+def _fact_totals(fact: DataFrame, key: Column) -> DataFrame:
+    """Fact rows, rating sum (tenths) and non-NULL rating count per key."""
+    rated = F.when(F.col("avg_rating").isNotNull(), _weight(fact)).otherwise(F.lit(0).cast(WIDE))
+    return fact.groupBy(key).agg(
+        F.sum(_weight(fact)).cast(WIDE).alias("fact_rows"),
+        F.sum(((F.col("avg_rating") * 10).cast(WIDE) * _weight(fact)).cast(WIDE)).cast(WIDE).alias("rating_tenths"),
+        F.sum(rated).cast(WIDE).alias("rating_n"),
     )
 
 
@@ -65,7 +71,7 @@ def genre_income_vs_rating(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     Joined rows for a movie are (its dim_movie rows) x (its fact rows), so the
     fact is reduced to per-movie totals and each dim_movie row weights them.
     """
-    per_movie = _fact_per_movie(fact)
+    per_movie = _fact_totals(fact, F.col("fact_movie_id").alias("movie_id"))
     movies = dim_movie.select(F.col("dim_movie_id").alias("movie_id"), "genre", "worldwide_gross_income")
     joined = movies.join(per_movie, "movie_id")
     income = F.col("worldwide_gross_income").cast(WIDE)
@@ -91,11 +97,7 @@ def top_directors(fact: DataFrame, dim_person: DataFrame, k: int = 5) -> DataFra
     names merge different ids, so totals per id are weighted by the id's row
     count per name.
     """
-    per_person = fact.groupBy("person_id").agg(
-        F.count(F.lit(1)).cast(WIDE).alias("fact_rows"),
-        F.sum((F.col("avg_rating") * 10).cast(WIDE)).cast(WIDE).alias("rating_tenths"),
-        F.count("avg_rating").cast(WIDE).alias("rating_n"),
-    )
+    per_person = _fact_totals(fact, F.col("person_id"))
     names = dim_person.groupBy(F.col("dim_person_id").alias("person_id"), "name").agg(
         F.count(F.lit(1)).cast(WIDE).alias("copies")
     )
@@ -121,7 +123,7 @@ def longest_movies(dim_movie: DataFrame, fact: DataFrame, k: int = 10) -> DataFr
     """
     ratings = fact.where(F.col("avg_rating").isNotNull()).groupBy(
         F.col("fact_movie_id").alias("movie_id"), "avg_rating"
-    ).agg(F.count(F.lit(1)).alias("fact_rows"))
+    ).agg(F.sum(_weight(fact)).cast("bigint").alias("fact_rows"))
     movies = dim_movie.where(F.col("duration").isNotNull()).groupBy(
         F.col("dim_movie_id").alias("movie_id"), "title", "duration"
     ).agg(F.count(F.lit(1)).alias("movie_rows"))

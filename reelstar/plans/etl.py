@@ -4,9 +4,8 @@
 declared schemas, quarantines rejected lines, writes the six staging tables,
 builds the four dimensions and the fact from the *written* staging tables,
 publishes the five star tables (each replacing its earlier version), and only
-after all five writes have finished drops the staging tables from the
-catalog.  Every step writes deterministic output by overwriting, so a rerun,
-or a run restarted after a stop, produces identical tables.
+after all five writes have finished deletes the staging rows it wrote.  A
+rerun, or a run restarted after a stop, publishes identical tables.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.plans import changes, dashboard, star
+from reelstar.plans.loads import load_lines
 from reelstar.sources import landing
-from reelstar.sources.tables import STAGING, Staging
-from reelstar.sources.warehouse import publish, read_published, retire, table_path
+from reelstar.sources.tables import Staging
+from reelstar.sources.warehouse import publish, read_published, table_path
 
 STAR_TABLES = ("dim_movie", "dim_person", "dim_date", "dim_time", "fact_movie")
 REPORTS = (
@@ -61,23 +61,21 @@ def run_etl(spark: SparkSession, landing_path: str, namespace: str, as_of: str |
     """Full refresh from delivered lines to the published star; returns rows per star table.
 
     ``landing_path`` is a Parquet table of delivered lines ``(file_name,
-    line_no, line, arrived_at)``.  Rejected lines go to ``<namespace>.quarantine``.
+    line_no, line, arrived_at)``.  Rejected lines go to ``<namespace>.quarantine``
+    and a report per file to ``<namespace>.load_report``.
     """
-    lines = spark.read.parquet(landing_path)
-    publish(landing.rejects(lines), namespace, "quarantine")
-    loaded = {spec.name: landing.staging_rows(lines, spec.kind) for spec in STAGING}
-    staged = publish_staging(Staging(**loaded), namespace)
-    tables = publish_star(staged, namespace, as_of)
-    retire(spark, namespace, [spec.name for spec in STAGING])
+    load = load_lines(spark.read.parquet(landing_path), namespace)
+    tables = publish_star(load.staging(), namespace, as_of)
+    load.retire()
     return star_counts(spark, tables)
 
 
 def build_star_schema(spark: SparkSession, staging: Staging, namespace: str, as_of: str | None = None) -> DataFrame:
-    """Publish the star from already loaded staging tables, then retire staging; rows per table."""
-    staged = publish_staging(staging, f"{namespace}_staging")
-    tables = publish_star(staged, namespace, as_of)
-    retire(spark, f"{namespace}_staging", [spec.name for spec in STAGING])
-    return star_counts(spark, tables)
+    """Publish the star from already loaded staging tables; rows per table.
+
+    The star does not depend on staging afterwards: whoever loaded it can retire it.
+    """
+    return star_counts(spark, publish_star(staging, namespace, as_of))
 
 
 def report_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,9 +97,7 @@ def refresh_dashboard(spark: SparkSession, staging: Staging, namespace: str, as_
     Reports are small (bounded by their groups or by k), so each is written as
     one ordered file.
     """
-    staged = publish_staging(staging, f"{namespace}_staging")
-    tables = publish_star(staged, namespace, as_of)
-    retire(spark, f"{namespace}_staging", [spec.name for spec in STAGING])
+    tables = publish_star(staging, namespace, as_of)
     counts = []
     for name, df in report_frames(tables).items():
         path = table_path(spark, namespace, f"report_{name}")

@@ -9,20 +9,19 @@ return a reader of what was written.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import audit
 from reelstar.plans import catalog, changes, dashboard, etl, models, network, star
+from reelstar.plans.loads import load_lines, new_load_id
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
 from reelstar.streaming import feeds
-from reelstar.sources.warehouse import ensure_namespace, publish, replace, table_path
+from reelstar.sources.warehouse import append, ensure_namespace, publish, replace, table_path
 
 NAMESPACE = "film_star"
+LOAD_NAMESPACE = "film_staging"
 
 
 def _star(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> dict[str, DataFrame]:
@@ -77,19 +76,26 @@ def movies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.movies_per_year(star.dim_movie(s.movie, s.genre), star.dim_date(s.movie))
 
 
+def _weighted_fact(spark: SparkSession, tables_dir: str, as_of: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fact with its same-day rows counted instead of generated, ``dim_movie`` and ``dim_person``."""
+    s = read_staging(spark, tables_dir)
+    movies, people = star.dim_movie(s.movie, s.genre), star.dim_person(s.person, s.role_mapping, s.director_mapping, as_of)
+    return star.weighted_fact(s.ratings, movies, people, s.movie), movies, people
+
+
 def genre_income_vs_rating(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
-    t = _star(spark, tables_dir, as_of)
-    return dashboard.genre_income_vs_rating(t["fact_movie"], t["dim_movie"])
+    fact, movies, _ = _weighted_fact(spark, tables_dir, as_of)
+    return dashboard.genre_income_vs_rating(fact, movies)
 
 
 def top_directors(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
-    t = _star(spark, tables_dir, as_of)
-    return dashboard.top_directors(t["fact_movie"], t["dim_person"])
+    fact, _, people = _weighted_fact(spark, tables_dir, as_of)
+    return dashboard.top_directors(fact, people)
 
 
 def longest_movies(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
-    t = _star(spark, tables_dir, as_of)
-    return dashboard.longest_movies(t["dim_movie"], t["fact_movie"])
+    fact, movies, _ = _weighted_fact(spark, tables_dir, as_of)
+    return dashboard.longest_movies(movies, fact)
 
 
 # ---- delivered files ---------------------------------------------------------------------
@@ -98,36 +104,44 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
+def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Load the delivered files of one kind into staging and quarantine; the rows that were added."""
+    lines = _landing(spark, tables_dir).where(F.col("file_name").startswith(f"{kind}/"))
+    return load_lines(lines, LOAD_NAMESPACE, (kind,)).rows[kind]
+
+
 def load_movie_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "movie")
+    return _load(spark, tables_dir, "movie")
 
 
 def load_names_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "names")
+    return _load(spark, tables_dir, "names")
 
 
 def load_ratings_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "ratings")
+    return _load(spark, tables_dir, "ratings")
 
 
 def load_director_mapping_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "director_mapping")
+    return _load(spark, tables_dir, "director_mapping")
 
 
 def load_genre_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "genre")
+    return _load(spark, tables_dir, "genre")
 
 
 def load_role_mapping_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.load_kind(_landing(spark, tables_dir), "role_mapping")
+    return _load(spark, tables_dir, "role_mapping")
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.rejects(_landing(spark, tables_dir))
+    """Store every delivered line that does not load in the quarantine."""
+    return append(landing.rejects(_landing(spark, tables_dir)), LOAD_NAMESPACE, "quarantine", new_load_id())[0]
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.file_report(_landing(spark, tables_dir))
+    """Store the report of the delivered files."""
+    return append(landing.file_report(_landing(spark, tables_dir)), LOAD_NAMESPACE, "load_report", new_load_id())[0]
 
 
 # ---- audits ------------------------------------------------------------------------------
@@ -325,33 +339,20 @@ def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- merges and history ------------------------------------------------------------------
 
 HISTORY_NAMESPACE = "film_history"
+MERGED_NAMESPACE = "film_merged"
 AS_OF_TIME = "2026-01-01 00:00:00"
 
 
-def _merge_namespace(tables_dir: str) -> str:
-    """Namespace of the merge targets seeded from one folder of staging tables."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"film_staging_{digest}"
-
-
 def movie_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered movie rows into the stored movie table (seeded from ``movie``), in place."""
-    base = read_table(spark, tables_dir, "movie")
-    delivery = _landing(spark, tables_dir)
-    return replace(
-        lambda current: changes.movie_upsert(base if current is None else current, delivery),
-        spark, _merge_namespace(tables_dir), "movie",
-    )
+    """Merge the delivered movie rows into ``movie`` and make the result the current merged table."""
+    merged = changes.movie_upsert(read_table(spark, tables_dir, "movie"), _landing(spark, tables_dir))
+    return replace(lambda _: merged, spark, MERGED_NAMESPACE, "movie")
 
 
 def person_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered names rows into the stored person table (seeded from ``person``), in place."""
-    base = read_table(spark, tables_dir, "person")
-    delivery = _landing(spark, tables_dir)
-    return replace(
-        lambda current: changes.person_upsert(base if current is None else current, delivery),
-        spark, _merge_namespace(tables_dir), "person",
-    )
+    """Merge the delivered names rows into ``person`` and make the result the current merged table."""
+    merged = changes.person_upsert(read_table(spark, tables_dir, "person"), _landing(spark, tables_dir))
+    return replace(lambda _: merged, spark, MERGED_NAMESPACE, "person")
 
 
 def movie_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ from reelstar.functions.calendar import am_pm, calendar_parts, hour_12
 from reelstar.operators.keys import expand_ranges, key_ranges, number_distinct
 from reelstar.sources.tables import MOVIE, PERSON
 
+#: Time rows generated at once for a fact row.
+TIME_CHUNK = 10_000
+
 DIM_MOVIE_COLUMNS = [
     "dim_movie_id", "title", "yearr", "duration", "country", "worldwide_gross_income",
     "languages", "production_company", "date_published", "genre", "duration_score", "income_score",
@@ -74,12 +77,16 @@ def dim_person(person: DataFrame, role_mapping: DataFrame, director_mapping: Dat
     Only ``category`` of a role and ``movie_id`` of a direction reach the
     output, so both mappings are reduced to distinct pairs per person first;
     the role table shrinks from one row per credit to a few per person, and
-    the busiest person id is combined map-side.
+    the busiest person id is combined map-side.  People who directed nothing
+    are added apart, because an inner join can split a busy id on both sides
+    where an outer join cannot.
     """
     people = person.select(*PERSON.column_names).distinct()
     categories = role_mapping.select("name_id", "category").distinct()
     directed = director_mapping.select("name_id", F.col("movie_id").alias("starred_movie_id")).distinct()
-    joined = people.join(categories, "name_id", "inner").join(directed, "name_id", "left")
+    credited = people.join(categories, "name_id", "inner")
+    idle = credited.join(directed, "name_id", "left_anti").withColumn("starred_movie_id", F.lit(None).cast("string"))
+    joined = credited.join(directed, "name_id", "inner").unionByName(idle)
     as_of_col = None if as_of is None else F.to_date(F.lit(as_of))
     return joined.select(
         F.col("name_id").alias("dim_person_id"),
@@ -144,15 +151,12 @@ def date_time_ranges(dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFram
     )
 
 
-def fact_movie(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
-               dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
-    """Ratings joined to movie-genre rows, directing person rows, and date and time rows.
+def _directed_ratings(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
+                      per_date: DataFrame) -> DataFrame:
+    """Ratings joined to movie-genre rows, directing person rows and the row of their publication date.
 
-    The joins on the movie id are ordinary equi-joins (shuffled on the id;
-    adaptive execution turns a small side into a broadcast).  Same-day time
-    rows hold consecutive ids, so the time join becomes a join with one row per
-    date followed by generating the id range; the big side is never shuffled
-    by date, and a busy day is spread over the tasks of its movies.
+    ``per_date`` has one row per calendar date: four-digit years hold under four million dates, so it can
+    always be broadcast, and the big side is never shuffled by date.
     """
     movie_rows = dim_movie_df.select(
         F.col("dim_movie_id"), F.col("date_published")
@@ -160,24 +164,44 @@ def fact_movie(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataF
     persons = dim_person_df.select(
         F.col("starred_movie_id").alias("dim_movie_id"), F.col("dim_person_id").alias("person_id")
     )
-    per_date = date_time_ranges(dim_date_df, dim_time_df).withColumnRenamed("date", "date_published")
     rated = ratings.select(
         F.col("movie_id").alias("dim_movie_id"), "avg_rating", "total_votes", "median_rating"
     )
     base = rated.join(movie_rows, "dim_movie_id").join(persons, "dim_movie_id")
-    with_dates = base.join(per_date, "date_published")
-    return with_dates.select(
-        F.col("dim_movie_id").alias("fact_movie_id"),
-        "avg_rating", "total_votes", "median_rating", "person_id",
+    return base.join(F.broadcast(per_date), "date_published").withColumn("fact_movie_id", F.col("dim_movie_id"))
+
+
+def fact_movie(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
+               dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
+    """Ratings joined to movie-genre rows, directing person rows, and date and time rows.
+
+    Same-day time rows hold consecutive ids, so the time join becomes a join
+    with one row per date followed by generating the id range, in chunks: a
+    busy day is spread over the tasks of its movies and never held as one array.
+    """
+    per_date = date_time_ranges(dim_date_df, dim_time_df).withColumnRenamed("date", "date_published")
+    rows = _directed_ratings(ratings, dim_movie_df, dim_person_df, per_date)
+    last = F.col("first_time_id") + F.col("time_rows") - 1
+    chunks = rows.withColumn("last", last).withColumn(
+        "start", F.explode(F.sequence("first_time_id", "last", F.lit(TIME_CHUNK).cast("bigint")))
+    )
+    return chunks.select(
+        "fact_movie_id", "avg_rating", "total_votes", "median_rating", "person_id",
         F.col("dim_date_id").alias("dim_dateId"),
-        F.explode(
-            F.sequence(F.col("first_time_id"), F.col("first_time_id") + F.col("time_rows") - 1)
-        ).alias("dim_timeId"),
+        F.explode(F.sequence("start", F.least(F.col("start") + TIME_CHUNK - 1, "last"))).alias("dim_timeId"),
         "dim_movie_id",
         rating_score("avg_rating").alias("rating_score"),
     )
 
 
+def weighted_fact(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame, movie: DataFrame) -> DataFrame:
+    """The fact for counts and means: each row stands for ``time_rows`` fact rows that differ only in their time row."""
+    per_date = movie.where(F.col("date_published").isNotNull()).groupBy("date_published").agg(
+        F.count(F.lit(1)).alias("time_rows")
+    )
+    return _directed_ratings(ratings, dim_movie_df, dim_person_df, per_date)
+
+
 def build_star(movie: DataFrame, person: DataFrame, ratings: DataFrame, director_mapping: DataFrame,
                genre: DataFrame, role_mapping: DataFrame, as_of: str | None = None) -> dict[str, DataFrame]:
     """All five star tables from the staging tables (unwritten; see ``plans.etl`` to publish)."""

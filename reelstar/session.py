@@ -59,6 +59,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/reelstar/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run, such as one named by :func:`run_folder`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root for published namespaces: the session's SQL warehouse folder."""
     root = spark.conf.get("spark.sql.warehouse.dir")
@@ -67,11 +73,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with ``os`` calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm

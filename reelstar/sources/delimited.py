@@ -62,13 +62,13 @@ def read_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def load_file(spark: SparkSession, path: str, kind: str, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Typed rows of one delivered file (table column order) and its rejected lines."""
-    lines = read_lines(spark, path, kind).persist()
-    rejected = landing.kind_rejects(lines, kind)
+    judged = landing.judge_lines(read_lines(spark, path, kind))
+    rejected = landing.rejected_lines(judged)
     if on_error == "fail":
         bad = rejected.limit(5).collect()
         if bad:
             raise LoadError(f"{path}: " + "; ".join(f"line {r.line_no}: {r.reason}" for r in bad))
-    rows = landing.staging_rows(lines, kind)
+    rows = landing.typed_rows(judged, kind).select(*BY_KIND[kind].column_names)
     return rows, rejected
 
 

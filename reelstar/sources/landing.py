@@ -85,106 +85,83 @@ def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, value.isNotNull()
 
 
-def parse_kind(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Judge the lines of one kind: typed columns in file order plus ``reason`` (NULL if valid).
-
-    ``lines`` holds distinct ``(file_name, line_no, line)`` rows of that kind.
-    The line is split and its fields decoded once, into an array; checks and
-    casts then read array elements.
-    """
-    n = len(spec.file_order)
-    texts = F.transform(split_fields(_strip_cr(F.col("line"))), field_value)
-    fields = lines.withColumn("_v", texts).withColumn("_n", F.size("_v"))
-    values, type_ok, required_ok, length_ok = [], [], [], []
+def _first_failure(spec: TableSpec, fields: Column) -> Column:
+    """The first rule that a line of one kind breaks, or NULL for a valid line."""
+    types, required, lengths = F.lit(True), F.lit(True), F.lit(True)
     for i, name in enumerate(spec.file_order):
-        col = spec.column(name)
-        text = F.when(F.col("_n") == n, F.col("_v")[i])
-        typed, parses = _typed(text, col.type)
-        values.append(typed.alias(name))
+        col, text = spec.column(name), F.get(fields, i)
         if col.type != "string":
-            type_ok.append(text.isNull() | parses)
+            types = types & (text.isNull() | _typed(text, col.type)[1])
         if col.required:
-            required_ok.append(text.isNotNull())
+            required = required & text.isNotNull()
         if col.max_length is not None:
-            length_ok.append(text.isNull() | (F.length(text) <= col.max_length))
-
-    def all_of(conds: list[Column]) -> Column:
-        out = F.lit(True)
-        for c in conds:
-            out = out & c
-        return out
-
-    return fields.select(
-        *lines.columns,
-        F.when(F.col("_n") != n, F.lit("field_count"))
-        .when(~all_of(type_ok), F.lit("type"))
-        .when(~all_of(required_ok), F.lit("required"))
-        .when(~all_of(length_ok), F.lit("length"))
-        .alias("reason"),
-        *values,
+            lengths = lengths & (text.isNull() | (F.length(text) <= col.max_length))
+    return (
+        F.when(F.size(fields) != len(spec.file_order), F.lit("field_count"))
+        .when(~types, F.lit("type"))
+        .when(~required, F.lit("required"))
+        .when(~lengths, F.lit("length"))
     )
 
 
 def judge_lines(landing: DataFrame) -> DataFrame:
-    """Every distinct delivered line with its kind and reason (NULL when it loads)."""
-    lines = distinct_lines(landing).withColumn("kind", kind_of(F.col("file_name")))
-    parts = []
-    for spec in STAGING:
-        judged = parse_kind(lines.where(F.col("kind") == spec.kind), spec)
-        parts.append(judged.select("file_name", "line_no", "kind", "line", "arrived_at", "reason"))
-    unknown = lines.where(~F.col("kind").isin(*KINDS) | F.col("kind").isNull()).select(
-        "file_name", "line_no", "kind", "line", "arrived_at", F.lit("unknown_file").alias("reason")
+    """Every distinct delivered line with its ``kind``, decoded ``fields`` and ``reason`` (NULL when it loads).
+
+    Lines of all kinds are split and checked in one pass over the delivery.
+    """
+    lines = distinct_lines(landing).withColumn("kind", kind_of(F.col("file_name"))).withColumn(
+        "fields", F.transform(split_fields(_strip_cr(F.col("line"))), field_value)
     )
-    out = parts[0]
-    for p in parts[1:] + [unknown]:
-        out = out.unionByName(p)
-    return out
+    reason = F.when(~F.coalesce(F.col("kind").isin(*KINDS) & F.col("file_name").contains("/"), F.lit(False)), F.lit("unknown_file"))
+    for spec in STAGING:
+        reason = reason.when(F.col("kind") == spec.kind, _first_failure(spec, F.col("fields")))
+    return lines.select("file_name", "line_no", "kind", "line", "arrived_at", "fields", reason.alias("reason"))
 
 
-def load_kind(landing: DataFrame, kind: str, with_arrival: bool = False) -> DataFrame:
-    """Valid typed rows of one kind, with ``file_name`` and ``line_no``, columns in file order."""
+def typed_rows(judged: DataFrame, kind: str, with_arrival: bool = False) -> DataFrame:
+    """Valid rows of one kind from judged lines: file position and typed columns in file order."""
     spec = BY_KIND[kind]
-    lines = distinct_lines(landing.where(F.col("file_name").startswith(f"{kind}/")))
-    judged = parse_kind(lines, spec)
+    values = [_typed(F.get("fields", i), spec.column(name).type)[0].alias(name) for i, name in enumerate(spec.file_order)]
     extra = ["arrived_at"] if with_arrival else []
-    return judged.where(F.col("reason").isNull()).select("file_name", "line_no", *spec.file_order, *extra)
+    valid = judged.where((F.col("kind") == kind) & F.col("reason").isNull())
+    return valid.select("file_name", "line_no", *values, *extra)
 
 
-def kind_rejects(lines: DataFrame, kind: str) -> DataFrame:
-    """Rejected lines of one kind's lines, with the first rule each breaks."""
-    judged = parse_kind(distinct_lines(lines), BY_KIND[kind])
-    return judged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", F.lit(kind).alias("kind"), "reason", "line"
-    )
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """Judged lines that do not load, with the first rule each breaks."""
+    return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "kind", "reason", "line")
+
+
+def load_kind(landing: DataFrame, kind: str, with_arrival: bool = False) -> DataFrame:
+    """Valid typed rows of one kind, with ``file_name`` and ``line_no``, columns in file order."""
+    return typed_rows(judge_lines(landing.where(F.col("file_name").startswith(f"{kind}/"))), kind, with_arrival)
 
 
 def rejects(landing: DataFrame) -> DataFrame:
     """Quarantine: every delivered line that does not load, with the first rule it breaks."""
-    return judge_lines(landing).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "kind", "reason", "line"
-    )
+    return rejected_lines(judge_lines(landing))
 
 
-def file_report(landing: DataFrame) -> DataFrame:
+def judged_report(judged: DataFrame) -> DataFrame:
     """Per delivered file: arrival time, distinct lines, loaded, rejected, repeated lines."""
-    judged = judge_lines(landing)
-    repeats = judged.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = repeats.groupBy("file_name").agg(F.sum(F.col("_copies") - 1).alias("repeated_lines"))
-    per_file = judged.groupBy("file_name").agg(
-        F.first("kind").alias("kind"),
-        F.max("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("loaded"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("rejected"),
+    texts = judged.groupBy("file_name", "kind", "line").agg(
+        F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")
     )
-    return per_file.join(repeated, "file_name", "left").select(
-        "file_name", "kind", "arrived_at",
-        F.col("lines").cast("bigint"), F.col("loaded").cast("bigint"), F.col("rejected").cast("bigint"),
-        F.coalesce(F.col("repeated_lines"), F.lit(0)).cast("bigint").alias("repeated_lines"),
+    report = texts.groupBy("file_name", "kind").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.sum("n").alias("lines"),
+        F.sum(F.col("n") - F.col("bad")).alias("loaded"),
+        F.sum("bad").alias("rejected"),
+        F.sum(F.col("n") - 1).alias("repeated_lines"),
     )
+    return report.select("file_name", "kind", "arrived_at", "lines", "loaded", "rejected", "repeated_lines")
+
+
+def file_report(landing: DataFrame) -> DataFrame:
+    """The load report of delivered lines, one row per file."""
+    return judged_report(judge_lines(landing))
 
 
 def staging_rows(landing: DataFrame, kind: str) -> DataFrame:
     """Valid rows of one kind in staging-table column order, without file position."""
-    spec = BY_KIND[kind]
-    return load_kind(landing, kind).select(*spec.column_names)
+    return load_kind(landing, kind).select(*BY_KIND[kind].column_names)

@@ -1,4 +1,4 @@
-"""Publishing tables into a namespace, reading them back, and retiring staging.
+"""Publishing tables into a namespace, adding loads to them, and reading them back.
 
 A namespace is a catalog database whose tables are Parquet folders below
 ``<root>/<namespace>.db/``.  Publishing replaces a table whole: the DataFrame
@@ -15,7 +15,6 @@ merge never leaves a half-written table behind.
 from __future__ import annotations
 
 import re
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,28 +84,28 @@ def replace(df_builder, spark: SparkSession, namespace: str, name: str, root: st
 
     ``df_builder`` receives the newest finished version (or ``None``) and
     returns the new contents, which are written to a new version folder
-    ``v=<time>-<id>``.  Readers take the newest folder holding ``_SUCCESS``,
+    ``v=<number>-<id>``, numbered one above the newest.  Readers take the newest folder holding ``_SUCCESS``,
     so a run stopped mid-write leaves the previous version current, and
     nothing is ever overwritten in place.
     """
     ensure_namespace(spark, namespace, root)
     path = table_path(spark, namespace, name, root)
-    current = read_current(spark, namespace, name, root)
-    version = f"{path}/v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    versions = _version_folders(spark, path)
+    current = spark.read.parquet(versions[-1]) if versions else None
+    number = int(versions[-1].rsplit("v=", 1)[1].split("-")[0]) + 1 if versions else 1
+    version = f"{path}/v={number:014d}-{uuid.uuid4().hex[:8]}"
     df_builder(current).write.mode("errorifexists").parquet(version)
     _register(spark, namespace, name, version)
     return spark.read.parquet(version)
 
 
-def retire(spark: SparkSession, namespace: str, names: list[str]) -> list[str]:
-    """Drop staging tables from the catalog, tolerating missing ones; return what was dropped.
+def append(df: DataFrame, namespace: str, name: str, load_id: str) -> tuple[DataFrame, str]:
+    """Add ``df`` to table ``namespace.name`` as the part ``load_id``; return a reader of that part and its folder.
 
-    Only catalog entries are dropped: staging tables are registered over
-    folders that belong to the delivery, which this library does not remove.
+    ``read_published`` reads all parts, with their ``load_id``.
     """
-    dropped = []
-    for name in names:
-        if spark.catalog.tableExists(f"{_check(namespace)}.{_check(name)}"):
-            spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-            dropped.append(name)
-    return dropped
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    part = f"{table_path(spark, namespace, name)}/load_id={_check(load_id)}"
+    df.write.mode("errorifexists").parquet(part)
+    return spark.read.schema(df.schema).parquet(part), part

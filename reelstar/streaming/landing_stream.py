@@ -40,12 +40,12 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
     source = stream_source(spark, landing_dir, LANDING_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        judged = landing.judge_lines(batch).persist()
         for spec in STAGING:
-            rows = landing.load_kind(batch, spec.kind)
+            rows = landing.typed_rows(judged, spec.kind)
             rows.write.mode("overwrite").parquet(f"{out_dir}/staging/{spec.kind}/batch_id={batch_id}")
-        landing.rejects(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        landing.rejected_lines(judged).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        judged.unpersist()
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
