@@ -10,8 +10,7 @@ near-linear in the number of texts.  Every candidate's similarity is then
 computed exactly from the 3-gram sets, and only pairs at or above the
 threshold are kept.
 
-All steps are built-in expressions (``transform``, ``array_min``,
-``xxhash64``, ``array_intersect``) inside whole-stage codegen.
+All steps are built-in expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -29,12 +28,15 @@ def shingles(text: Column, k: int = 3) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def minhash(features: Column, num_hashes: int) -> Column:
-    """``num_hashes`` MinHash values of a string set, one per seed."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda seed: F.array_min(F.transform(features, lambda s: F.xxhash64(s, seed))),
-    )
+def band_buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``id``, ``band`` and ``bucket`` of every text, from ``rows`` MinHash values per band.
+
+    Each shingle becomes a row and each MinHash value a plain minimum, so partial minima are formed before the shuffle.
+    """
+    shingle = texts.select("id", F.explode("grams").alias("gram"))
+    least = shingle.groupBy("id").agg(*(F.min(F.xxhash64("gram", F.lit(i))).alias(f"h{i}") for i in range(bands * rows)))
+    buckets = F.array(*(F.xxhash64(*(f"h{i}" for i in range(b * rows, (b + 1) * rows))) for b in range(bands)))
+    return least.select("id", F.posexplode(buckets).alias("band", "bucket"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -52,14 +54,7 @@ def similar_pairs(items: DataFrame, id_col: str, text_col: str, threshold: float
     feats = items.select(F.col(id_col).alias("id"), shingles(F.col(text_col), k).alias("grams")).where(
         F.size("grams") > 0
     )
-    # bound to a variable, the k-grams are made once and not for every seed
-    sig = feats.select("id", "grams", F.transform(F.array("grams"), lambda grams: minhash(grams, bands * rows))[0].alias("mh"))
-    keyed = sig.select(
-        "id",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("mh", b * rows + 1, rows)))
-        ).alias("band", "bucket"),
-    )
+    keyed = band_buckets(feats, bands, rows)
     left = keyed.select(F.col("id").alias("a"), "band", "bucket")
     right = keyed.select(F.col("id").alias("b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
