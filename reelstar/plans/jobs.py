@@ -104,16 +104,21 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
-def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+def _load(spark: SparkSession, tables_dir: str, kind: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Load the delivered files of one kind into staging and quarantine; the rows that were added."""
     lines = _landing(spark, tables_dir).where(F.col("file_name").startswith(f"{kind}/"))
-    return load_lines(lines, LOAD_NAMESPACE, (kind,)).rows[kind]
+    return load_lines(lines, LOAD_NAMESPACE, (kind,), null_tokens).rows[kind]
 
 
 def load_movie_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "movie")
 
 
+def load_movie_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivered movie files where the texts ``NULL`` and ``null`` also stand for missing values."""
+    return _load(spark, tables_dir, "movie", ("\\N", "NULL", "null"))
+
+
 def load_names_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "names")
 

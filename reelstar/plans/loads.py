@@ -41,7 +41,8 @@ def new_load_id() -> str:
     return f"load_{uuid.uuid4().hex}"
 
 
-def load_lines(landing_lines: DataFrame, namespace: str, kinds: tuple[str, ...] = landing.KINDS) -> Load:
+def load_lines(landing_lines: DataFrame, namespace: str, kinds: tuple[str, ...] = landing.KINDS,
+               null_tokens: tuple[str, ...] = ()) -> Load:
     """Judge delivered lines once, then store their valid rows, rejected lines and file report.
 
     The judged lines are stored by outcome first, so each staging table is written from its own lines only.
@@ -49,7 +50,7 @@ def load_lines(landing_lines: DataFrame, namespace: str, kinds: tuple[str, ...]
     spark, load_id = landing_lines.sparkSession, new_load_id()
     folder = run_folder(spark, "judged")
     outcome = F.when(F.col("reason").isNull(), F.col("kind")).otherwise("rejected").alias("outcome")
-    lines = landing.judge_lines(landing_lines).select("*", outcome)
+    lines = landing.judge_lines(landing_lines, null_tokens).select("*", outcome)
     lines.write.partitionBy("outcome").parquet(folder)
     judged = spark.read.schema(lines.schema).parquet(folder)
     rows, folders = {}, []

@@ -104,13 +104,15 @@ def _first_failure(spec: TableSpec, fields: Column) -> Column:
     )
 
 
-def judge_lines(landing: DataFrame) -> DataFrame:
+def judge_lines(landing: DataFrame, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct delivered line with its ``kind``, decoded ``fields`` and ``reason`` (NULL when it loads).
 
     Lines of all kinds are split and checked in one pass over the delivery.
+    A field whose text equals one of ``null_tokens``, quoted or not, is NULL too.
     """
+    value = lambda raw: F.when(~F.coalesce(field_value(raw).isin(*null_tokens), F.lit(False)), field_value(raw))
     lines = distinct_lines(landing).withColumn("kind", kind_of(F.col("file_name"))).withColumn(
-        "fields", F.transform(split_fields(_strip_cr(F.col("line"))), field_value)
+        "fields", F.transform(split_fields(_strip_cr(F.col("line"))), value if null_tokens else field_value)
     )
     reason = F.when(~F.coalesce(F.col("kind").isin(*KINDS) & F.col("file_name").contains("/"), F.lit(False)), F.lit("unknown_file"))
     for spec in STAGING:

@@ -43,6 +43,14 @@ def test_a_load_fills_staging_quarantine_and_report(spark):
     assert load.quarantine.count() == 4
 
 
+def test_null_tokens_match_whole_fields(spark):
+    known_for = ["NULL", "null", '"\\N"', "NULL ", '""', ""]
+    lines = delivery(spark, ("names/a", 9, 'n1;"NULL";;;x'), *(("names/a", i, f"n1;Ann;null;;{text}") for i, text in enumerate(known_for)))
+    load = load_lines(lines, "token_case", null_tokens=("\\N", "NULL", "null"))
+    assert {r.line_no: r.known_for_movies for r in load.rows["names"].collect()} == {0: None, 1: None, 2: None, 3: "NULL ", 4: "", 5: None}
+    assert [(r.line_no, r.reason) for r in load.quarantine.collect()] == [(9, "required")]
+
+
 def test_nothing_delivered_loads_nothing(spark):
     load = load_lines(delivery(spark, ("genre/a", 1, "m1;Drama")).limit(0), "load_nothing")
     assert all(rows.count() == 0 for rows in load.rows.values()) and load.report.count() == 0
