@@ -3,7 +3,8 @@
 A tokeniser cuts ordinary text of a language into pieces of a typical length.  Shouting, symbol noise
 and broken encodings need more pieces for the same characters, more byte fallback, and text that
 repeats itself uses few different pieces.  Each language has its own bands for characters per token,
-share of byte pieces and token entropy; they come from the quartiles over all its documents.
+share of byte pieces and token entropy; they come from the quartiles over all its documents.  Entropy
+grows with the length of a text, so it is compared over windows of equal numbers of tokens.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from reelstar.session import checkpoint_root
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-#: Differences from the middle half that are never held against a text, by measure.
-HARMLESS = (0.1, 0.02, 0.5)
+#: Lengths in tokens at which entropy is compared.  Ten words fill the shortest; a text is judged by all that it fills.
+WINDOWS = (8, 32, 128, 512, 2048)
+WINDOW_ENTROPIES = tuple(f"entropy_{w}" for w in WINDOWS)
+#: Differences from the middle half that are never held against a text, by measure with a band.
+HARMLESS = {"chars_per_token": 0.1, "byte_share": 0.02} | dict.fromkeys(WINDOW_ENTROPIES, 0.5)
 REPEAT_WINDOW = 5
 
 
@@ -55,18 +59,39 @@ def repeated_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return words.counts, np.bincount(row[inside], minlength=len(block.sizes))
 
 
+def window_entropy(ids: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """By text: mean entropy in bits of windows of ``width`` tokens that cover it all; NaN for a shorter text.
+
+    The last window ends with the text, so it may overlap the one before it.
+    """
+    many = np.where(counts >= width, -(-counts // width), 0)
+    text = np.repeat(np.arange(len(counts)), many)
+    place = (np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)) * width
+    starts = (np.cumsum(counts) - counts)[text] + np.minimum(place, counts[text] - width)
+    windows = np.sort(ids.astype(np.int32)[starts[:, None] + np.arange(width)], axis=1)
+    first = np.flatnonzero(np.diff(windows, axis=1, prepend=-1))
+    n = np.diff(first, append=windows.size)
+    weighted = np.bincount(text[first // width], n * np.log2(n), len(counts))
+    return np.where(many > 0, np.log2(width) - weighted / np.maximum(many * width, 1), np.nan)
+
+
 def token_measures(model: PieceModel, block: Block, characters: np.ndarray) -> np.ndarray:
-    """Rows by number of tokens and ``MEASURES``; entropy is in bits."""
+    """Rows by number of tokens, ``MEASURES`` and ``WINDOW_ENTROPIES``; entropy is in bits."""
     ids, counts = encode_block(model, block)
     row, texts, total = np.repeat(np.arange(len(counts)), counts), len(counts), np.maximum(counts, 1)
     pairs, n = np.unique(row * len(model.scores) + ids, return_counts=True)
     weighted = np.bincount(pairs // len(model.scores), n * np.log2(n), texts)
     byte_share = np.bincount(row, model.is_byte[ids], texts) / total
-    return np.stack([counts, characters / total, byte_share, np.log2(total) - weighted / total], axis=1)
+    windows = [window_entropy(ids, counts, width) for width in WINDOWS]
+    return np.stack([counts, characters / total, byte_share, np.log2(total) - weighted / total, *windows], axis=1)
 
 
 def measure_texts(documents: DataFrame, model: PieceModel, keep: tuple[str, ...]) -> DataFrame:
-    """``keep``, ``COUNTS``, ``n_tokens`` and ``MEASURES`` of every whole text; all are zero for an empty one."""
+    """``keep``, ``COUNTS``, ``n_tokens``, ``MEASURES`` and ``WINDOW_ENTROPIES`` of every whole text.
+
+    All are zero for an empty text, but the entropy of windows longer than a text is null.
+    """
+    tokens = ("n_tokens", *MEASURES, *WINDOW_ENTROPIES)
 
     def measured(block: Block) -> pa.RecordBatch:
         character, inside = (block.data & 0xC0) != 0x80, IN_WORD[block.data]
@@ -77,11 +102,11 @@ def measure_texts(documents: DataFrame, model: PieceModel, keep: tuple[str, ...]
         ]
         measures = token_measures(model, block, _sums(character, block.offsets))
         return pa.RecordBatch.from_arrays(
-            [*(block.rows[k] for k in keep), *(pa.array(c, pa.int64()) for c in counts), *(pa.array(m) for m in measures.T.copy())],
-            [*keep, *COUNTS, "n_tokens", *MEASURES],
+            [*(block.rows[k] for k in keep), *(pa.array(c, pa.int64()) for c in counts), *(pa.array(m, from_pandas=True) for m in measures.T.copy())],
+            [*keep, *COUNTS, *tokens],
         )
 
-    fields = ", ".join([*(f"{c} long" for c in COUNTS), *(f"{m} double" for m in ("n_tokens", *MEASURES))])
+    fields = ", ".join([*(f"{c} long" for c in COUNTS), *(f"{m} double" for m in tokens)])
     return map_blocks(documents.select(*keep, "text"), measured, fields, keep)
 
 
@@ -95,20 +120,22 @@ def apply_fertility_rules(documents: DataFrame, model: PieceModel, width: float
 
     ``kept`` is false where the basic checks fail, or where a measure lies more than ``width`` quartile
     distances outside the middle half of its language's documents that pass them.  Measures of short texts
-    vary more, so the distance grows as the root of the usual length over the text's.  Documents with a
-    null ``lang`` share one set of bands.
+    vary more, so below the usual length the distance grows as the root of that length over the text's.
+    Long texts differ from each other as usual ones do, so it never shrinks.  ``token_entropy`` is that of
+    the whole text and has no band; entropy is judged at each of ``WINDOWS`` that the text fills, among the
+    documents that fill it too.  Documents with a null ``lang`` share one set of bands.
     """
     checkpoint_root(documents.sparkSession)
     measured = measure_texts(documents, model, ("doc_id", "lang")).withColumn("base_failed", base_failed()).checkpoint()
     group = F.coalesce("lang", F.lit(""))
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"{m}_band") for m in ("n_tokens", *MEASURES)]
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"{m}_band") for m in ("n_tokens", *HARMLESS)]
     bands = measured.where(~F.col("base_failed")).groupBy(group.alias("band_of")).agg(*quartiles)
-    spread = width * F.sqrt(F.col("n_tokens_band")[1] / F.greatest("n_tokens", F.lit(1)))
+    spread = width * F.greatest(F.lit(1.0), F.sqrt(F.col("n_tokens_band")[1] / F.greatest("n_tokens", F.lit(1))))
     fits = F.lit(True)
-    for m, harmless in zip(MEASURES, HARMLESS):
+    for m, harmless in HARMLESS.items():
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[2]
         slack = F.greatest(spread * (high - low), F.lit(harmless))
-        fits = fits & F.col(m).between(low - slack, high + slack)
+        fits = fits & F.coalesce(F.col(m).between(low - slack, high + slack), F.lit(True))
     judged = measured.join(bands, group == F.col("band_of"), "left")
-    kept = ~F.col("base_failed") & F.coalesce(fits, F.lit(True))
+    kept = ~F.col("base_failed") & fits
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), F.col("n_tokens").cast("long"), *MEASURES)

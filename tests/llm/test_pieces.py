@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pydoc_data.topics import topics
 from pyspark.sql import functions as F
 
 from reelstar.llm import fertility, pieces
@@ -61,3 +62,16 @@ def test_noise_is_rejected_and_prose_kept(spark, model):
     verdict = {r.doc_id: r.kept for r in fertility.apply_fertility_rules(table(spark, prose + noise), model).where("not base_failed").collect()}
     assert not verdict.pop(1000)
     assert len(verdict) > 50 and all(verdict.values())
+
+
+def test_long_natural_texts_are_kept_among_short_ones(spark, model):
+    words = " ".join(topics[k] for k in sorted(topics)).split(" ")
+    cut = lambda size: [" ".join(words[i : i + size]) for i in range(0, len(words) - size, size)]
+    short, long = list(enumerate(cut(150))), list(enumerate(cut(8000), 10_000))
+    # A long text of few different words in random order, made up for the test.
+    few = (20_000, " ".join(random.Random(5).choices(sorted({w for w in words if w.isalpha()})[::150], k=8000)))
+    found = fertility.apply_fertility_rules(table(spark, [*short, *long, few]), model).where("not base_failed")
+    verdict = {r.doc_id: r.kept for r in found.collect()}
+    assert not verdict.pop(few[0])
+    kept = [k for i, k in verdict.items() if i >= 10_000]
+    assert len(kept) > 3 and all(kept)
