@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import contamination, fertility, languages, lines, passages, pieces, quality, simhash, spans, toxicity
+from reelstar.llm import contamination, fertility, languages, licences, lines, passages, pieces, quality, simhash, spans, toxicity
 from reelstar.llm.folds import in_fold
 
 
@@ -83,3 +83,19 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and the share of it that was found."""
     return contamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("key")
+
+
+#: Notices that are always reported, whatever else a text says about its licence.
+BASE_NOTICES = ("cc by", "general public license", "all rights reserved")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document: how often and where the base ones stand, all labels, and a grade."""
+    found = licences.licence_notices(_table(spark, folder, "documents"))
+    base = F.filter("notices", lambda n: n["source"].isin(*BASE_NOTICES))
+    named = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"), F.array_max("base.start").alias("last_word"),
+        named(F.col("base")).alias("base_labels"), named(F.col("notices")).alias("labels"), "score",
+    )
