@@ -1,6 +1,6 @@
 """The ETL job: delivered files to staging, staging to the published star, star to the dashboard.
 
-``run_etl`` is the whole refresh.  It reads the delivered lines with the
+``run_etl`` is the whole refresh.  It reads the delivered files with the
 declared schemas, quarantines rejected lines, writes the six staging tables,
 builds the four dimensions and the fact from the *written* staging tables,
 publishes the five star tables (each replacing its earlier version), and only
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.plans import changes, dashboard, star
 from reelstar.plans.loads import load_lines
 from reelstar.sources import landing
+from reelstar.sources.delimited import delivered_records
 from reelstar.sources.tables import Staging
-from reelstar.sources.warehouse import publish, read_published, table_path
+from reelstar.sources.warehouse import publish, read_published
 
 STAR_TABLES = ("dim_movie", "dim_person", "dim_date", "dim_time", "fact_movie")
 REPORTS = (
@@ -57,23 +58,26 @@ def star_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return _counts(spark, "table_name", [(name, tables[name].count()) for name in STAR_TABLES])
 
 
-def run_etl(spark: SparkSession, landing_path: str, namespace: str, as_of: str | None = None) -> DataFrame:
-    """Full refresh from delivered lines to the published star; returns rows per star table.
+def run_etl(spark: SparkSession, landing_dir: str, namespace: str, as_of: str | None = None) -> DataFrame:
+    """Full refresh from the six files of a landing folder to the published star; returns rows per star table."""
+    return refresh_from_lines(delivered_records(spark, landing_dir), namespace, as_of)
 
-    ``landing_path`` is a Parquet table of delivered lines ``(file_name,
-    line_no, line, arrived_at)``.  Rejected lines go to ``<namespace>.quarantine``
-    and a report per file to ``<namespace>.load_report``.
+
+def refresh_from_lines(lines: DataFrame, namespace: str, as_of: str | None = None) -> DataFrame:
+    """Full refresh from delivered lines ``(file_name, line_no, line, arrived_at)``; returns rows per star table.
+
+    Rejected lines go to ``<namespace>.quarantine`` and a report per file to ``<namespace>.load_report``.
     """
-    load = load_lines(spark.read.parquet(landing_path), namespace)
+    load = load_lines(lines, namespace)
     tables = publish_star(load.staging(), namespace, as_of)
     load.retire()
-    return star_counts(spark, tables)
+    return star_counts(lines.sparkSession, tables)
 
 
 def build_star_schema(spark: SparkSession, staging: Staging, namespace: str, as_of: str | None = None) -> DataFrame:
     """Publish the star from already loaded staging tables; rows per table.
 
-    The star does not depend on staging afterwards: whoever loaded it can retire it.
+    The star does not depend on staging afterwards: whoever loaded it can retire it (``warehouse.retire``).
     """
     return star_counts(spark, publish_star(staging, namespace, as_of))
 
@@ -100,9 +104,7 @@ def refresh_dashboard(spark: SparkSession, staging: Staging, namespace: str, as_
     tables = publish_star(staging, namespace, as_of)
     counts = []
     for name, df in report_frames(tables).items():
-        path = table_path(spark, namespace, f"report_{name}")
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, publish(df, namespace, f"report_{name}", partitions=1).count()))
     return _counts(spark, "report_name", counts)
 
 

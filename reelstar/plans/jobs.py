@@ -104,7 +104,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
-def _load(spark: SparkSession, tables_dir: str, kind: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+def _load(spark: SparkSession, tables_dir: str, kind: str, null_tokens: tuple[str, ...] | None = None) -> DataFrame:
     """Load the delivered files of one kind into staging and quarantine; the rows that were added."""
     lines = _landing(spark, tables_dir).where(F.col("file_name").startswith(f"{kind}/"))
     return load_lines(lines, LOAD_NAMESPACE, (kind,), null_tokens).rows[kind]
@@ -379,7 +379,7 @@ def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etl_full_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Delivered files to the published star in namespace ``film_dw``."""
-    return etl.run_etl(spark, f"{tables_dir.rstrip('/')}/landing_lines.parquet", "film_dw", as_of)
+    return etl.refresh_from_lines(_landing(spark, tables_dir), "film_dw", as_of)
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def new_load_id() -> str:
 
 
 def load_lines(landing_lines: DataFrame, namespace: str, kinds: tuple[str, ...] = landing.KINDS,
-               null_tokens: tuple[str, ...] = ()) -> Load:
+               null_tokens: tuple[str, ...] | None = None) -> Load:
     """Judge delivered lines once, then store their valid rows, rejected lines and file report.
 
     The judged lines are stored by outcome first, so each staging table is written from its own lines only.

@@ -1,22 +1,24 @@
 """Loading headerless ``;``-separated files from a landing folder into typed staging tables.
 
-Files are read as lines with Spark's text source (splittable, so large files
-are read in parallel) and parsed with the same rules as delivered lines (see
+Files are cut into records (see :mod:`reelstar.sources.records`), so large files are read in parallel and
+quoted fields may hold line breaks, and parsed with the same rules as delivered lines (see
 :mod:`reelstar.sources.landing`): ``"`` quoting with ``""`` for a quote,
 ``\\N`` or an unquoted empty field for NULL, the texts ``NULL`` and ``null``
 kept as text, declared types, NOT NULL rules and length limits.
 
-``on_error="fail"`` makes one bad line fail the load before anything is
+``on_error="fail"`` makes one bad record fail the load before anything is
 written, as a strict warehouse load does; ``"quarantine"`` loads the good
-lines and returns the bad ones.
+records and returns the bad ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.sources import landing
+from reelstar.sources.records import chunk_records, file_chunks
 from reelstar.sources.tables import BY_KIND, STAGING, Staging
 
 # The delivered file of each staging table, relative to the landing folder.
@@ -34,40 +36,29 @@ class LoadError(ValueError):
     """A strict load met lines that break the file's rules."""
 
 
-def read_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Lines of delivered files as ``(file_name, line_no, line, arrived_at)`` rows of one kind.
+def read_records(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Records of delivered files of one kind, as lines ``(file_name, line_no, line, arrived_at)`` numbered from 1."""
+    return chunk_records(file_chunks(spark, path, kind))
+
+
+def delivered_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The records of all six files of a landing folder."""
+    frames = [read_records(spark, f"{landing_dir.rstrip('/')}/{FILE_NAMES[s.kind]}", s.kind) for s in STAGING]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def load_file(spark: SparkSession, path: str, kind: str, on_error: str = "fail",
+              null_tokens: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of one delivered file (table column order) and its rejected records.
 
-    ``line_no`` is the 1-based position within the file.  A large file is
-    read as several splits; each split's rows are counted, the counts are
-    summed in split order within the file (a table with one row per split),
-    and each row adds its position within its split.
+    ``null_tokens`` replace ``\\N`` as the texts that stand for NULL in this load.
     """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(offsets.select("_file", "_block", "_offset", "_first"), ["_file", "_block"])
-    return numbered.select(
-        F.concat(F.lit(f"{kind}/"), F.substring_index(F.col("_file"), "/", -1)).alias("file_name"),
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-        "line",
-        F.current_timestamp().cast("timestamp_ntz").alias("arrived_at"),
-    )
-
-
-def load_file(spark: SparkSession, path: str, kind: str, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
-    """Typed rows of one delivered file (table column order) and its rejected lines."""
-    judged = landing.judge_lines(read_lines(spark, path, kind))
+    judged = landing.judge_distinct(read_records(spark, path, kind), null_tokens)
     rejected = landing.rejected_lines(judged)
     if on_error == "fail":
         bad = rejected.limit(5).collect()
         if bad:
-            raise LoadError(f"{path}: " + "; ".join(f"line {r.line_no}: {r.reason}" for r in bad))
+            raise LoadError(f"{path}: " + "; ".join(f"record {r.line_no}: {r.reason}" for r in bad))
     rows = landing.typed_rows(judged, kind).select(*BY_KIND[kind].column_names)
     return rows, rejected
 

@@ -61,15 +61,17 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
 
 
-def field_value(raw: Column) -> Column:
-    """Text value of one raw field: unquoted, ``""`` decoded, NULL for empty or ``\\N``."""
+def field_value(raw: Column, null_tokens: tuple[str, ...] | None = None) -> Column:
+    """Text value of one raw field: unquoted, ``""`` decoded, NULL if missing.
+
+    An unquoted empty field is missing, and so is an unquoted ``\\N``.  ``null_tokens`` replace the latter
+    rule: then a field is missing if its text equals one of them, quoted or not.
+    """
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-    return (
-        F.when(quoted, inner)
-        .when((raw == F.lit("")) | (raw == F.lit("\\N")), F.lit(None).cast("string"))
-        .otherwise(raw)
-    )
+    text = F.when(quoted, inner).when(raw != F.lit(""), raw)
+    missing = raw == F.lit("\\N") if null_tokens is None else F.coalesce(text.isin(*null_tokens), F.lit(False))
+    return F.when(~missing, text)
 
 
 def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
@@ -104,15 +106,19 @@ def _first_failure(spec: TableSpec, fields: Column) -> Column:
     )
 
 
-def judge_lines(landing: DataFrame, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+def judge_lines(landing: DataFrame, null_tokens: tuple[str, ...] | None = None) -> DataFrame:
     """Every distinct delivered line with its ``kind``, decoded ``fields`` and ``reason`` (NULL when it loads).
 
     Lines of all kinds are split and checked in one pass over the delivery.
-    A field whose text equals one of ``null_tokens``, quoted or not, is NULL too.
+    ``null_tokens`` replace the usual token for NULL, see :func:`field_value`.
     """
-    value = lambda raw: F.when(~F.coalesce(field_value(raw).isin(*null_tokens), F.lit(False)), field_value(raw))
-    lines = distinct_lines(landing).withColumn("kind", kind_of(F.col("file_name"))).withColumn(
-        "fields", F.transform(split_fields(_strip_cr(F.col("line"))), value if null_tokens else field_value)
+    return judge_distinct(distinct_lines(landing), null_tokens)
+
+
+def judge_distinct(lines: DataFrame, null_tokens: tuple[str, ...] | None = None) -> DataFrame:
+    """:func:`judge_lines` for lines known to be there once each."""
+    lines = lines.withColumn("kind", kind_of(F.col("file_name"))).withColumn(
+        "fields", F.transform(split_fields(_strip_cr(F.col("line"))), lambda raw: field_value(raw, null_tokens))
     )
     reason = F.when(~F.coalesce(F.col("kind").isin(*KINDS) & F.col("file_name").contains("/"), F.lit(False)), F.lit("unknown_file"))
     for spec in STAGING:

@@ -1,15 +1,13 @@
 """Publishing tables into a namespace, adding loads to them, and reading them back.
 
 A namespace is a catalog database whose tables are Parquet folders below
-``<root>/<namespace>.db/``.  Publishing replaces a table whole: the DataFrame
-is written with ``mode("overwrite")`` and the catalog entry is pointed at the
-folder.  Written output is deterministic, so a rerun after a stop simply
-rewrites the same table.
+``<root>/<namespace>.db/``.  Publishing replaces a table whole: each run writes a
+new version folder, readers take the newest finished one, and the catalog entry
+is pointed at it.  So a run that is stopped leaves the earlier table as it was, and
+queries that still read it go on.  Earlier versions stay until someone clears them.
 
 ``replace`` handles a table whose new contents are computed from its old
-contents (a merge).  Such tables are versioned: each merge writes a new
-version folder and readers take the newest finished one, so an interrupted
-merge never leaves a half-written table behind.
+contents (a merge).
 """
 
 from __future__ import annotations
@@ -48,18 +46,20 @@ def _register(spark: SparkSession, namespace: str, name: str, path: str) -> None
 def publish(df: DataFrame, namespace: str, name: str, root: str | None = None,
             partitions: int | None = None) -> DataFrame:
     """Write ``df`` as table ``namespace.name``, replacing an earlier version; return a reader."""
-    spark = df.sparkSession
-    ensure_namespace(spark, namespace, root)
-    path = table_path(spark, namespace, name, root)
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
-    _register(spark, namespace, name, path)
-    return spark.read.parquet(path)
+    return replace(lambda _: out, df.sparkSession, namespace, name, root)
+
+
+def retire(spark: SparkSession, namespace: str, names: list[str]) -> None:
+    """Drop tables from the catalog, missing ones too; their files stay for whoever still reads them."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {_check(namespace)}.{_check(name)}")
 
 
 def read_published(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
-    """Read a published table (by folder, so it works from any session)."""
-    return spark.read.parquet(table_path(spark, namespace, name, root))
+    """Read a published table, or all parts of an appended one (by folder, so it works from any session)."""
+    current = read_current(spark, namespace, name, root)
+    return spark.read.parquet(table_path(spark, namespace, name, root)) if current is None else current
 
 
 def _version_folders(spark: SparkSession, path: str) -> list[str]:

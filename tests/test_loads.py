@@ -49,6 +49,9 @@ def test_null_tokens_match_whole_fields(spark):
     load = load_lines(lines, "token_case", null_tokens=("\\N", "NULL", "null"))
     assert {r.line_no: r.known_for_movies for r in load.rows["names"].collect()} == {0: None, 1: None, 2: None, 3: "NULL ", 4: "", 5: None}
     assert [(r.line_no, r.reason) for r in load.quarantine.collect()] == [(9, "required")]
+    own = load_lines(lines, "own_token_case", null_tokens=("NULL",))
+    assert {r.line_no: r.known_for_movies for r in own.rows["names"].where("line_no < 6").collect()} == {}
+    assert {r.line_no: r.reason for r in own.quarantine.collect()} == dict.fromkeys(range(6), "type") | {9: "required"}
 
 
 def test_nothing_delivered_loads_nothing(spark):
@@ -57,9 +60,9 @@ def test_nothing_delivered_loads_nothing(spark):
 
 
 def test_full_refresh_leaves_the_star_and_no_staging(spark, tables):
-    folder = tables("sf0.001")
-    counts = {r.table_name: r.row_count for r in etl.run_etl(spark, f"{folder}/landing_lines.parquet", "refresh_case").collect()}
-    again = {r.table_name: r.row_count for r in etl.run_etl(spark, f"{folder}/landing_lines.parquet", "refresh_case").collect()}
+    lines = spark.read.parquet(f"{tables('sf0.001')}/landing_lines.parquet")
+    counts = {r.table_name: r.row_count for r in etl.refresh_from_lines(lines, "refresh_case").collect()}
+    again = {r.table_name: r.row_count for r in etl.refresh_from_lines(lines, "refresh_case").collect()}
     stored = {name: df.count() for name, df in etl.published_star(spark, "refresh_case").items()}
     assert counts == again == stored and counts["fact_movie"] > 0
     for name in ("movie", "person", "ratings", "director_mapping", "genre", "role_mapping"):
