@@ -17,7 +17,8 @@ from reelstar.plans import catalog, changes, dashboard, etl, models, network, st
 from reelstar.plans.loads import load_lines, new_load_id
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
-from reelstar.streaming import feeds
+from reelstar.session import run_folder
+from reelstar.streaming import chunk_stream, feeds
 from reelstar.sources.warehouse import append, ensure_namespace, publish, replace, table_path
 
 NAMESPACE = "film_star"
@@ -149,6 +150,13 @@ def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append(landing.file_report(_landing(spark, tables_dir)), LOAD_NAMESPACE, "load_report", new_load_id())[0]
 
 
+def chunked_delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest a delivery that arrived in chunks; every record with its fields, or the reason why it was rejected."""
+    root = run_folder(spark, "chunked-delivery")
+    chunk_stream.ingest_chunks(spark, f"{tables_dir.rstrip('/')}/delivery_chunks.parquet", f"{root}/out", f"{root}/checkpoint")
+    return chunk_stream.ingested_records(spark, f"{root}/out")
+
+
 # ---- audits ------------------------------------------------------------------------------
 
 def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
