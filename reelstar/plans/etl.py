@@ -10,8 +10,12 @@ rerun, or a run restarted after a stop, publishes identical tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstar.operators.bags import bag_changes
 from reelstar.plans import changes, dashboard, star
 from reelstar.plans.loads import load_lines
 from reelstar.sources import landing
@@ -128,6 +132,25 @@ def refresh_star_after_delivery(spark: SparkSession, staging: Staging, landing_l
     return star_counts(spark, tables)
 
 
+#: What a row of each star table is about.
+STAR_ENTITIES = {
+    "dim_movie": "dim_movie_id", "dim_person": "dim_person_id", "dim_date": "date", "dim_time": "timestamp", "fact_movie": "fact_movie_id",
+}
+
+
+def star_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Star rows whose number of copies differs, their columns as text in table order.
+
+    Applying them to ``before`` gives ``after``.  A row that only got another surrogate id has changed.
+    """
+    frames = []
+    for name, entity in STAR_ENTITIES.items():
+        found = bag_changes(before[name], after[name], entity)
+        values = F.array(*(F.col(c).cast("string") for c in before[name].columns))
+        frames.append(found.select(F.lit(name).alias("table_name"), values.alias("row_values"), "change", "copies_before", "copies_after"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def published_star(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     """Readers of the five published star tables."""
     return {name: read_published(spark, namespace, name) for name in STAR_TABLES}

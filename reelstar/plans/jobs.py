@@ -383,6 +383,13 @@ def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(changes.person_scd2_history(person, _landing(spark, tables_dir)), HISTORY_NAMESPACE, "person_history")
 
 
+def fact_movie_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store both histories, then the fact table over their versions."""
+    movies, people = movie_scd2_history(spark, tables_dir), person_scd2_history(spark, tables_dir)
+    snapshots, pairs = (read_table(spark, tables_dir, name) for name in ("rating_snapshots", "director_mapping"))
+    return publish(changes.fact_movie_history(snapshots, pairs, movies, people), HISTORY_NAMESPACE, "fact_movie_history")
+
+
 # ---- whole jobs --------------------------------------------------------------------------
 
 def etl_full_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
@@ -407,6 +414,13 @@ def star_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str |
     )
 
 
+def star_incremental_changes(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+    """Which star rows the delivery adds, removes or changes."""
+    before = read_staging(spark, tables_dir)
+    after = etl.publish_staging(etl.merged_staging(before, _landing(spark, tables_dir)), "film_changes_staging")
+    return etl.star_changes(*(etl.publish_star(s, f"film_changes_{name}", as_of) for s, name in ((before, "before"), (after, "after"))))
+
+
 # ---- models ------------------------------------------------------------------------------
 
 MODEL_NAMESPACE = "film_models"
