@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.bags import bag_changes
-from reelstar.plans import changes, dashboard, star
+from reelstar.plans import changes, dashboard, refresh, star
 from reelstar.plans.loads import load_lines
 from reelstar.sources import landing
 from reelstar.sources.delimited import delivered_records
-from reelstar.sources.tables import Staging
+from reelstar.sources.tables import STAGING, Staging
 from reelstar.sources.warehouse import publish, read_published
 
 STAR_TABLES = ("dim_movie", "dim_person", "dim_date", "dim_time", "fact_movie")
@@ -112,24 +112,32 @@ def refresh_dashboard(spark: SparkSession, staging: Staging, namespace: str, as_
     return _counts(spark, "report_name", counts)
 
 
+def delivered_staging(landing_lines: DataFrame) -> Staging:
+    """The valid rows of a delivery, as staging tables."""
+    return Staging(**{s.name: landing.staging_rows(landing_lines, s.kind) for s in STAGING})
+
+
 def merged_staging(staging: Staging, landing_lines: DataFrame) -> Staging:
     """Staging after a delivery: movie and person merged by id, the mappings and ratings appended."""
+    new = delivered_staging(landing_lines)
     return Staging(
         movie=changes.movie_upsert(staging.movie, landing_lines),
         person=changes.person_upsert(staging.person, landing_lines),
-        ratings=staging.ratings.unionByName(landing.staging_rows(landing_lines, "ratings")),
-        director_mapping=staging.director_mapping.unionByName(landing.staging_rows(landing_lines, "director_mapping")),
-        genre=staging.genre.unionByName(landing.staging_rows(landing_lines, "genre")),
-        role_mapping=staging.role_mapping.unionByName(landing.staging_rows(landing_lines, "role_mapping")),
+        ratings=staging.ratings.unionByName(new.ratings),
+        director_mapping=staging.director_mapping.unionByName(new.director_mapping),
+        genre=staging.genre.unionByName(new.genre),
+        role_mapping=staging.role_mapping.unionByName(new.role_mapping),
     )
 
 
 def refresh_star_after_delivery(spark: SparkSession, staging: Staging, landing_lines: DataFrame, namespace: str,
                                 as_of: str | None = None) -> DataFrame:
-    """Merge a delivery into staging, then refresh the star; rows per table equal a full rebuild."""
+    """Store the star of ``staging``, merge a delivery, and refresh the rows that it touches; returns rows per table."""
+    refresh.store_star(staging, namespace)
     merged = publish_staging(merged_staging(staging, landing_lines), f"{namespace}_staging")
-    tables = publish_star(merged, namespace, as_of)
-    return star_counts(spark, tables)
+    delivered = publish_staging(delivered_staging(landing_lines), f"{namespace}_delivered")
+    refresh.refresh_star(merged, delivered, namespace)
+    return star_counts(spark, refresh.current_star(spark, namespace, as_of))
 
 
 #: What a row of each star table is about.

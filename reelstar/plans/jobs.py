@@ -464,5 +464,9 @@ def late_snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.replay_late_arrivals(spark, _feed(tables_dir))
 
 
+def weekly_vote_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.replay_weekly_charts(spark, _feed(tables_dir))
+
+
 def hourly_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.replay_hourly(spark, _feed(tables_dir))

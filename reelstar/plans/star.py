@@ -151,38 +151,43 @@ def date_time_ranges(dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFram
     )
 
 
-def _directed_ratings(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
-                      per_date: DataFrame) -> DataFrame:
-    """Ratings joined to movie-genre rows, directing person rows and the row of their publication date.
-
-    ``per_date`` has one row per calendar date: four-digit years hold under four million dates, so it can
-    always be broadcast, and the big side is never shuffled by date.
-    """
-    movie_rows = dim_movie_df.select(
-        F.col("dim_movie_id"), F.col("date_published")
-    ).where(F.col("date_published").isNotNull())
+def directed_ratings(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame) -> DataFrame:
+    """Ratings joined to dated movie-genre rows and directing person rows."""
+    movie_rows = dim_movie_df.select("dim_movie_id", "date_published").where(F.col("date_published").isNotNull())
     persons = dim_person_df.select(
         F.col("starred_movie_id").alias("dim_movie_id"), F.col("dim_person_id").alias("person_id")
     )
     rated = ratings.select(
         F.col("movie_id").alias("dim_movie_id"), "avg_rating", "total_votes", "median_rating"
     )
-    base = rated.join(movie_rows, "dim_movie_id").join(persons, "dim_movie_id")
-    return base.join(F.broadcast(per_date), "date_published").withColumn("fact_movie_id", F.col("dim_movie_id"))
+    return rated.join(movie_rows, "dim_movie_id").join(persons, "dim_movie_id")
+
+
+def _dated(rows: DataFrame, per_date: DataFrame) -> DataFrame:
+    """Directed ratings with the row of their publication date.
+
+    ``per_date`` has one row per calendar date: four-digit years hold under four million dates, so it can
+    always be broadcast, and the big side is never shuffled by date.
+    """
+    return rows.join(F.broadcast(per_date), "date_published").withColumn("fact_movie_id", F.col("dim_movie_id"))
 
 
 def fact_movie(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: DataFrame,
                dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
-    """Ratings joined to movie-genre rows, directing person rows, and date and time rows.
+    """Ratings joined to movie-genre rows, directing person rows, and date and time rows."""
+    return number_fact(directed_ratings(ratings, dim_movie_df, dim_person_df), dim_date_df, dim_time_df)
+
+
+def number_fact(rows: DataFrame, dim_date_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
+    """Fact rows from directed ratings: one per same-day time row.
 
     Same-day time rows hold consecutive ids, so the time join becomes a join
     with one row per date followed by generating the id range, in chunks: a
     busy day is spread over the tasks of its movies and never held as one array.
     """
     per_date = date_time_ranges(dim_date_df, dim_time_df).withColumnRenamed("date", "date_published")
-    rows = _directed_ratings(ratings, dim_movie_df, dim_person_df, per_date)
     last = F.col("first_time_id") + F.col("time_rows") - 1
-    chunks = rows.withColumn("last", last).withColumn(
+    chunks = _dated(rows, per_date).withColumn("last", last).withColumn(
         "start", F.explode(F.sequence("first_time_id", "last", F.lit(TIME_CHUNK).cast("bigint")))
     )
     return chunks.select(
@@ -199,7 +204,7 @@ def weighted_fact(ratings: DataFrame, dim_movie_df: DataFrame, dim_person_df: Da
     per_date = movie.where(F.col("date_published").isNotNull()).groupBy("date_published").agg(
         F.count(F.lit(1)).alias("time_rows")
     )
-    return _directed_ratings(ratings, dim_movie_df, dim_person_df, per_date)
+    return _dated(directed_ratings(ratings, dim_movie_df, dim_person_df), per_date)
 
 
 def build_star(movie: DataFrame, person: DataFrame, ratings: DataFrame, director_mapping: DataFrame,

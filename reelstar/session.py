@@ -65,6 +65,23 @@ def remove_made(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, and those above it."""
+    files, target = _file_system(spark, path)
+    files.mkdirs(target)
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``, sorted."""
+    files, target = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(target) if entry.isDirectory())
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root for published namespaces: the session's SQL warehouse folder."""
     root = spark.conf.get("spark.sql.warehouse.dir")

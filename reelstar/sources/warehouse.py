@@ -62,7 +62,7 @@ def read_published(spark: SparkSession, namespace: str, name: str, root: str | N
     return spark.read.parquet(table_path(spark, namespace, name, root)) if current is None else current
 
 
-def _version_folders(spark: SparkSession, path: str) -> list[str]:
+def version_folders(spark: SparkSession, path: str) -> list[str]:
     """Finished version folders of a versioned table, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +75,7 @@ def _version_folders(spark: SparkSession, path: str) -> list[str]:
 
 def read_current(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame | None:
     """The newest finished version of a versioned table, or ``None`` if it has none."""
-    versions = _version_folders(spark, table_path(spark, namespace, name, root))
+    versions = version_folders(spark, table_path(spark, namespace, name, root))
     return spark.read.parquet(versions[-1]) if versions else None
 
 
@@ -90,7 +90,7 @@ def replace(df_builder, spark: SparkSession, namespace: str, name: str, root: st
     """
     ensure_namespace(spark, namespace, root)
     path = table_path(spark, namespace, name, root)
-    versions = _version_folders(spark, path)
+    versions = version_folders(spark, path)
     current = spark.read.parquet(versions[-1]) if versions else None
     number = int(versions[-1].rsplit("v=", 1)[1].split("-")[0]) + 1 if versions else 1
     version = f"{path}/v={number:014d}-{uuid.uuid4().hex[:8]}"

@@ -20,12 +20,15 @@ into local time, so the session time zone does not matter.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstar.operators.history import latest_per_key
 from reelstar.session import path_exists, run_folder
+from reelstar.sources.parts import PARTS, parts_of, read_parts, write_parts
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
@@ -123,25 +126,44 @@ def stored_snapshots(spark: SparkSession, sink: str) -> DataFrame:
     return read_log(spark, sink, ddl).select(*SNAPSHOT_COLUMNS)
 
 
-def track_latest_ratings(feed: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep, per movie, the snapshot greatest by (observed_at, snapshot_id)."""
-    latest = feed.groupBy("movie_id").agg(
-        F.max(F.struct("observed_at", "snapshot_id", "avg_rating", "total_votes", "median_rating")).alias("s")
-    ).select("movie_id", "s.*")
-    run_stream(latest, sink, checkpoint)
+def run_batches(df: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], None]) -> None:
+    """Hand all available input to ``merge``, batch by batch; a batch may come again after a stop."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def current_ratings(spark: SparkSession, sink: str, ratings: DataFrame) -> DataFrame:
-    """The ratings table after the feed: the latest snapshot per fed movie, other movies unchanged."""
-    log = read_log(spark, sink, "movie_id string, observed_at timestamp_ntz, snapshot_id bigint, "
-                   "avg_rating decimal(3,1), total_votes bigint, median_rating decimal(3,1)")
-    best = log.groupBy("movie_id").agg(
-        F.max(F.struct("observed_at", "snapshot_id", "avg_rating", "total_votes", "median_rating")).alias("s")
-    ).select("movie_id", "s.avg_rating", "s.total_votes", "s.median_rating")
-    kept = ratings.select("movie_id", "avg_rating", "total_votes", "median_rating").join(
-        best.select("movie_id"), "movie_id", "left_anti"
-    ).distinct()
-    return kept.unionByName(best)
+RATING_VALUES = ["observed_at", "snapshot_id", "avg_rating", "total_votes", "median_rating"]
+STORED_RATINGS = (
+    "movie_id string, observed_at timestamp_ntz, snapshot_id bigint, avg_rating decimal(3,1), total_votes bigint, median_rating decimal(3,1)"
+)
+
+
+def track_latest_ratings(feed: DataFrame, ratings: DataFrame, table: str, checkpoint: str) -> None:
+    """Merge every batch into the stored ratings table, which begins as ``ratings`` with exact repeats removed.
+
+    A fed movie has the snapshot greatest by (observed_at, snapshot_id), so a batch that comes again changes
+    nothing.  Each merge rewrites only the parts of the table that hold its movies.
+    """
+    spark = feed.sparkSession
+    if not path_exists(spark, table):
+        unseen = {"observed_at": F.lit(None).cast("timestamp_ntz"), "snapshot_id": F.lit(None).cast("bigint")}
+        rows = ratings.withColumns(unseen).select("movie_id", *RATING_VALUES).distinct()
+        write_parts(rows, "movie_id", list(range(PARTS)), table)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        new = latest_per_key(batch, ["movie_id"], RATING_VALUES[:2], RATING_VALUES)
+        touched = parts_of(new, "movie_id")
+        stored = read_parts(spark, table, STORED_RATINGS, touched)
+        seen = stored.where("observed_at is not null").join(new, "movie_id", "left_semi").unionByName(new)
+        latest = latest_per_key(seen, ["movie_id"], RATING_VALUES[:2], RATING_VALUES)
+        write_parts(stored.join(new, "movie_id", "left_anti").unionByName(latest), "movie_id", touched, table)
+
+    run_batches(feed, checkpoint, merge)
+
+
+def current_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The stored ratings table as it is now."""
+    return read_parts(spark, table, STORED_RATINGS).select("movie_id", "avg_rating", "total_votes", "median_rating")
 
 
 def track_daily_votes(feed: DataFrame, sink: str, checkpoint: str) -> None:
@@ -184,39 +206,96 @@ def late_snapshot_report(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def _kept_hourly(feed: DataFrame) -> DataFrame:
-    """Snapshots that arrived in time, with the UTC hour ``w`` of their observation."""
-    on_time = feed.where(F.col("ingested_at") - F.col("observed_at") <= F.make_dt_interval(hours=F.lit(LATE_LIMIT_HOURS)))
-    return on_time.withColumn("w", F.window("observed_at", "1 hour").start)
+HOURLY = "window_start timestamp_ntz, movie_id string, snapshots bigint, max_votes bigint"
 
 
 def track_hourly_windows(feed: DataFrame, sink: str, checkpoint: str) -> None:
-    """Hourly observation windows of on-time snapshots: snapshot count and largest vote count.
+    """Hourly observation windows of snapshots that arrive at most 48 hours late; others are ignored.
 
-    Snapshots ingested more than 48 hours after observation are ignored.
-    Window state is kept for every hour seen, so out-of-order arrival never
-    loses a kept snapshot; each batch emits the windows it changed.
+    The feed's latest ingestion time is its clock.  Once it stands 48 hours past a window's end, the window can
+    no longer change and is emitted, in the ``closed`` log of that batch only.  If the feed is out of order,
+    rows of closed windows still turn up; they are kept aside in the ``late`` log.  What is open goes from batch to batch.
+    Windows are kept by movie, so that their movies can be counted whatever comes late.
     """
-    counts = _kept_hourly(feed).dropDuplicates(["snapshot_id"]).groupBy(F.col("w").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("snapshots"), F.max("total_votes").alias("max_votes")
-    )
-    run_stream(counts, f"{sink}/counts", f"{checkpoint}/counts")
+    spark = feed.sparkSession
+    limit = F.make_dt_interval(hours=F.lit(LATE_LIMIT_HOURS))
+    on_time = distinct_snapshots(feed.where(F.col("ingested_at") - F.col("observed_at") <= limit))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        def log(name: str, batch_id: int = number) -> str:
+            return f"{sink}/{name}/batch_id={batch_id}"
+
+        def earlier(name: str, ddl: str) -> DataFrame:
+            path = log(name, number - 1)
+            return spark.read.schema(ddl).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ddl)
+
+        before = earlier("clock", "clock timestamp_ntz").first()
+        batch.agg(F.greatest(F.max("ingested_at"), F.lit(before and before[0]).cast("timestamp_ntz")).alias("clock")).write.mode("overwrite").parquet(log("clock"))
+        now = spark.read.parquet(log("clock")).first()[0]
+        closed_at = lambda clock: F.coalesce(F.col("window_start") + F.make_dt_interval(hours=F.lit(LATE_LIMIT_HOURS + 1)) <= F.lit(clock).cast("timestamp_ntz"), F.lit(False))
+        hour = F.window("observed_at", "1 hour").start
+        new = batch.groupBy(hour.alias("window_start"), "movie_id").agg(F.count(F.lit(1)).alias("snapshots"), F.max("total_votes").alias("max_votes"))
+        late = closed_at(before and before[0])
+        new.where(late).write.mode("overwrite").parquet(log("late"))
+        both = earlier("open", HOURLY).unionByName(new.where(~late)).groupBy("window_start", "movie_id").agg(
+            F.sum("snapshots").alias("snapshots"), F.max("max_votes").alias("max_votes")
+        )
+        closing = F.when(closed_at(now), "closed").otherwise("open")
+        for name in ("closed", "open"):
+            both.where(closing == name).write.mode("overwrite").parquet(log(name))
+
+    run_batches(on_time, checkpoint, merge)
 
 
-def track_hourly_movies(feed: DataFrame, sink: str, checkpoint: str) -> None:
-    """Distinct movies per hourly observation window: each (movie, hour) is counted once."""
-    movies = _kept_hourly(feed).dropDuplicates(["movie_id", "w"]).groupBy(F.col("w").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("movies")
+def hourly_snapshot_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Every window so far: the closed ones with what came late, and those still open after the last batch."""
+    newest = read_log(spark, f"{sink}/clock", "clock timestamp_ntz").agg(F.max("batch_id")).first()[0]
+    closed, late, still_open = (read_log(spark, f"{sink}/{name}", HOURLY) for name in ("closed", "late", "open"))
+    rows = reduce(DataFrame.unionByName, [closed, late, still_open.where(F.col("batch_id") == newest)])
+    return rows.groupBy("window_start").agg(
+        F.sum("snapshots").alias("snapshots"), F.countDistinct("movie_id").alias("movies"), F.max("max_votes").alias("max_votes")
     )
-    run_stream(movies, f"{sink}/movies", f"{checkpoint}/movies")
 
 
-def hourly_snapshot_counts(spark: SparkSession, sink: str) -> DataFrame:
-    counts = latest_state(read_log(spark, f"{sink}/counts", "window_start timestamp_ntz, snapshots bigint, "
-                                   "max_votes bigint"), ["window_start"])
-    movies = latest_state(read_log(spark, f"{sink}/movies", "window_start timestamp_ntz, movies bigint"),
-                          ["window_start"])
-    return counts.join(movies, "window_start").select("window_start", "snapshots", "movies", "max_votes")
+WEEKLY = "movie_id string, week_start date, observed_at timestamp_ntz, snapshot_id bigint, total_votes bigint, votes_gained bigint"
+CHART_LENGTH = 10
+
+
+def track_weekly_charts(feed: DataFrame, sink: str, checkpoint: str) -> None:
+    """Each week's movies that gained the most votes, corrected whenever a batch changes an earlier week.
+
+    ``weeks`` holds each movie's last snapshot of every week and the votes gained since its week before.  A batch
+    rewrites the parts that hold its movies, then charts the weeks in which a gain changed.
+    """
+    spark, table = feed.sparkSession, f"{sink}/weeks"
+    last = ["observed_at", "snapshot_id", "total_votes"]
+
+    def merge(batch: DataFrame, number: int) -> None:
+        week = F.trunc(F.col("observed_at").cast("date"), "week").alias("week_start")
+        new = latest_per_key(batch.select("movie_id", week, *last), ["movie_id", "week_start"], last[:2], last)
+        touched = parts_of(new, "movie_id")
+        stored = read_parts(spark, table, WEEKLY, touched)
+        both = latest_per_key(stored.drop("votes_gained").unionByName(new), ["movie_id", "week_start"], last[:2], last)
+        gained = F.col("total_votes") - F.lag("total_votes").over(Window.partitionBy("movie_id").orderBy("week_start"))
+        write_parts(both.withColumn("votes_gained", gained), "movie_id", touched, table)
+        own, later = new.select("movie_id", "week_start"), read_parts(spark, table, WEEKLY, touched).select("movie_id", F.col("week_start").alias("later"))
+        following = own.join(later, "movie_id").where("later > week_start").groupBy("movie_id", "week_start").agg(F.min("later").alias("week_start_"))
+        weeks = own.select("week_start").union(following.select("week_start_")).distinct()  # as many rows as weeks at most
+        order = Window.partitionBy("week_start").orderBy(F.desc("votes_gained"), "movie_id")
+        ranked = read_parts(spark, table, WEEKLY).where("votes_gained is not null").join(weeks, "week_start", "left_semi")
+        chart = ranked.withColumn("position", F.row_number().over(order)).where(F.col("position") <= CHART_LENGTH)
+        chart.select("week_start", "position", "movie_id", "votes_gained").write.mode("overwrite").parquet(f"{sink}/charts/batch_id={number}")
+
+    run_batches(feed, checkpoint, merge)
+
+
+def weekly_vote_chart(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest chart of every week, with each movie's position in the chart of the calendar week before."""
+    log = read_log(spark, f"{sink}/charts", "week_start date, position int, movie_id string, votes_gained bigint")
+    newest = log.groupBy("week_start").agg(F.max("batch_id").alias("batch_id"))
+    charts = log.join(newest, ["week_start", "batch_id"]).drop("batch_id")
+    before = charts.select(F.date_add("week_start", 7).alias("week_start"), "movie_id", F.col("position").alias("previous_position"))
+    return charts.join(before, ["week_start", "movie_id"], "left").select("week_start", "position", "movie_id", "votes_gained", "previous_position")
 
 
 # ---- runners over a stored feed ----------------------------------------------------------
@@ -234,9 +313,15 @@ def replay_dedup(spark: SparkSession, feed_path: str, max_files_per_trigger: int
 
 def replay_latest_ratings(spark: SparkSession, feed_path: str, ratings: DataFrame,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    sink, ckpt = _folders(spark, "latest-ratings")
-    track_latest_ratings(read_feed(spark, feed_path, max_files_per_trigger), sink, ckpt)
-    return current_ratings(spark, sink, ratings)
+    table, ckpt = _folders(spark, "latest-ratings")
+    track_latest_ratings(read_feed(spark, feed_path, max_files_per_trigger), ratings, table, ckpt)
+    return current_ratings(spark, table)
+
+
+def replay_weekly_charts(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    sink, ckpt = _folders(spark, "weekly-charts")
+    track_weekly_charts(read_feed(spark, feed_path, max_files_per_trigger), sink, ckpt)
+    return weekly_vote_chart(spark, sink)
 
 
 def replay_daily_votes(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -254,5 +339,4 @@ def replay_late_arrivals(spark: SparkSession, feed_path: str, max_files_per_trig
 def replay_hourly(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink, ckpt = _folders(spark, "hourly-windows")
     track_hourly_windows(read_feed(spark, feed_path, max_files_per_trigger), sink, ckpt)
-    track_hourly_movies(read_feed(spark, feed_path, max_files_per_trigger), sink, ckpt)
     return hourly_snapshot_counts(spark, sink)

@@ -44,3 +44,19 @@ SELECT date_trunc('hour', observed_at) AS window_start, CAST(count(*) AS BIGINT)
     CAST(count(DISTINCT movie_id) AS BIGINT) AS movies, CAST(max(total_votes) AS BIGINT) AS max_votes
 FROM s GROUP BY 1
 """
+
+WEEKLY_VOTE_CHART_SQL = """
+WITH last AS (
+  SELECT movie_id, CAST(date_trunc('week', observed_at) AS DATE) AS week_start,
+         arg_max(total_votes, struct_pack(o := observed_at, s := snapshot_id)) AS votes
+  FROM rating_snapshots GROUP BY ALL
+), gains AS (
+  SELECT *, votes - lag(votes) OVER (PARTITION BY movie_id ORDER BY week_start) AS votes_gained FROM last
+), chart AS (
+  SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY votes_gained DESC, movie_id) AS INTEGER) AS position,
+         movie_id, CAST(votes_gained AS BIGINT) AS votes_gained
+  FROM gains WHERE votes_gained IS NOT NULL QUALIFY position <= 10
+)
+SELECT c.*, p.position AS previous_position
+FROM chart c LEFT JOIN chart p ON p.movie_id = c.movie_id AND p.week_start = c.week_start - 7
+"""

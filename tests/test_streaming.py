@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstar.streaming import feeds, feeds_sql, landing_stream
@@ -29,27 +30,37 @@ def _split_feed(spark, folder, target, parts=3):
     return paths
 
 
-def test_latest_ratings_with_restart(spark, tables, scratch):
-    folder = tables("sf0.001")
-    parts = _split_feed(spark, folder, f"{scratch}/parts")
-    landing_dir = f"{scratch}/feed"
-    os.makedirs(landing_dir)
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    ratings = spark.read.parquet(f"{folder}/ratings.parquet")
+JOBS = {
+    "latest": (lambda feed, sink, ckpt, ratings: feeds.track_latest_ratings(feed, ratings, sink, ckpt), feeds.current_ratings, feeds_sql.LATEST_RATINGS_SQL),
+    "hourly": (lambda feed, sink, ckpt, _: feeds.track_hourly_windows(feed, sink, ckpt), feeds.hourly_snapshot_counts, feeds_sql.HOURLY_SNAPSHOT_COUNTS_SQL),
+    "weekly": (lambda feed, sink, ckpt, _: feeds.track_weekly_charts(feed, sink, ckpt), feeds.weekly_vote_chart, feeds_sql.WEEKLY_VOTE_CHART_SQL),
+}
 
-    def deliver(path, n):
-        for name in os.listdir(path):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(path, name), os.path.join(landing_dir, f"{n}-{name}"))
-
-    deliver(parts[0], 0)
-    feeds.track_latest_ratings(feeds.read_feed(spark, landing_dir, 1), sink, ckpt)
-    deliver(parts[1], 1)
-    deliver(parts[2], 2)
-    feeds.track_latest_ratings(feeds.read_feed(spark, landing_dir, 1), sink, ckpt)
-    got = rows_of(feeds.current_ratings(spark, sink, ratings))
-    _, want = sql_rows(duckdb_over(folder), feeds_sql.LATEST_RATINGS_SQL)
-    assert same_bag(got, want)
+
+@pytest.mark.parametrize("name", JOBS)
+def test_results_are_current_after_every_batch_in_any_order(spark, tables, scratch, name):
+    """Part by part, newest first, with a restart before each; the stored result is that of the rows so far."""
+    track, read, sql = JOBS[name]
+    folder, feed, sink = tables("odd"), f"{scratch}/feed", f"{scratch}/sink"
+    snapshots = spark.read.parquet(f"{folder}/rating_snapshots.parquet").withColumn("month", F.month("ingested_at")).cache()
+    con = duckdb_over(folder)
+    for month in (12, 10, 11):
+        snapshots.where(f"month = {month} or month = 12 and snapshot_id % 9 = 0").drop("month").coalesce(1).write.mode("append").parquet(feed)
+        track(feeds.read_feed(spark, feed, 1), sink, f"{scratch}/ckpt", spark.read.parquet(f"{folder}/ratings.parquet"))
+        con.execute(f"CREATE OR REPLACE VIEW rating_snapshots AS SELECT DISTINCT * FROM read_parquet('{feed}/*.parquet')")
+        _, want = sql_rows(con, sql)
+        assert want and same_bag(rows_of(read(spark, sink)), want)
+
+
+def test_hourly_windows_close_once(spark, tables, scratch):
+    snapshots = spark.read.parquet(f"{tables('odd')}/rating_snapshots.parquet")
+    for month in (10, 11, 12):
+        snapshots.where(F.month("ingested_at") == month).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        feeds.track_hourly_windows(feeds.read_feed(spark, f"{scratch}/feed"), f"{scratch}/sink", f"{scratch}/ckpt")
+    closed = spark.read.parquet(f"{scratch}/sink/closed")
+    times = closed.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n"))
+    assert times.count() > 100 and not times.where("n > 1").count()
+    assert spark.read.parquet(f"{scratch}/sink/late").count() == 0
 
 
 def test_daily_votes_in_one_batch_equal_many(spark, tables, scratch):
