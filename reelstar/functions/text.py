@@ -20,6 +20,12 @@ def split_list(text: Column) -> Column:
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 
+def list_items(column: str) -> Column:
+    """Distinct items of a ``,``-separated list in code-point order, without outer white space; none for NULL."""
+    pieces = F.transform(F.split(F.coalesce(F.col(column), F.lit("")), ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
+    return F.array_sort(F.array_distinct(F.filter(pieces, lambda p: p != "")))
+
+
 def _normalizer(form: str, strip_marks: bool, fold_dashes: bool):
     """A pandas UDF applying one Unicode normal form, if any, and folding.
 

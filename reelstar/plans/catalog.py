@@ -15,6 +15,7 @@ from reelstar.functions.bands import AGE_BANDS, age_category, band, duration_sco
 from reelstar.functions.calendar import month_name
 from reelstar.functions.numeric import exact_mean_2
 from reelstar.functions.text import split_list
+from reelstar.operators.sketches import merged_quantiles, summarise
 from reelstar.operators.topk import top_k, top_k_per_group
 
 PLACEHOLDER = "nm000000000000"  # the person id that stands for uncredited people
@@ -399,3 +400,15 @@ def top_directors_distinct(director_mapping: DataFrame, person: DataFrame, ratin
     return best.join(_smallest_name(person), "name_id", "left").select(
         "name_id", F.col("name").alias("director_name"), "avg_rating", "movie_count"
     ).orderBy(*order)
+
+
+def daily_vote_summaries(snapshots: DataFrame) -> DataFrame:
+    """One small summary of the vote counts per UTC day of arrival, each snapshot counted once."""
+    return summarise(snapshots.dropDuplicates(["snapshot_id"]), F.col("ingested_at").cast("date"), "day", "total_votes")
+
+
+def rolling_vote_quartiles(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Vote quartiles of the last ``days`` days for every day with a summary, from the summaries alone."""
+    reached = summaries.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "n", "sketch")
+    known = reached.join(summaries.select("day"), "day", "left_semi")
+    return merged_quantiles(known, "day", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).withColumnRenamed("n", "snapshots")

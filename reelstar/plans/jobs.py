@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import audit
-from reelstar.plans import catalog, changes, dashboard, etl, models, network, star
+from reelstar.plans import catalog, changes, dashboard, etl, exports, models, network, star
 from reelstar.plans.loads import load_lines, new_load_id
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
@@ -322,6 +322,11 @@ def fact_row_multiplicity(spark: SparkSession, tables_dir: str, as_of: str | Non
     )
 
 
+def movie_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the catalogue as one nested document per movie, replacing the earlier export."""
+    return publish(exports.movie_documents(read_staging(spark, tables_dir)), "film_export", "movie_documents")
+
+
 # ---- networks and clean-up ---------------------------------------------------------------
 
 def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,6 +461,12 @@ def rating_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.replay_latest_ratings(spark, _feed(tables_dir), read_table(spark, tables_dir, "ratings"))
 
 
+def rolling_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary per day of the feed, then answer the window of every day from them."""
+    summaries = catalog.daily_vote_summaries(read_table(spark, tables_dir, "rating_snapshots"))
+    return catalog.rolling_vote_quartiles(publish(summaries, "film_summaries", "daily_votes"))
+
+
 def daily_vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.replay_daily_votes(spark, _feed(tables_dir))
 

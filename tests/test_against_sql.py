@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from reelstar.plans import catalog_sql, events_sql, jobs
+from reelstar.plans import catalog_sql, jobs
 from reelstar.streaming import feeds_sql
 from tests.helpers import duckdb_over, rows_of, same_bag, sql_rows
 
 CASES = {
-    "calendar_dimension_events": (jobs.calendar_dimension_events, events_sql.EVENT_CALENDAR_SQL),
-    "clock_dimension_events": (jobs.clock_dimension_events, events_sql.EVENT_CLOCK_SQL),
     "ratings_range_audit": (jobs.ratings_range_audit, catalog_sql.RATINGS_RANGE_AUDIT_SQL),
     "primary_key_audit": (jobs.primary_key_audit, catalog_sql.PRIMARY_KEY_AUDIT_SQL),
     "foreign_key_audit": (jobs.foreign_key_audit, catalog_sql.FOREIGN_KEY_AUDIT_SQL),
@@ -47,6 +45,7 @@ CASES = {
     "rating_latest_upsert": (jobs.rating_latest_upsert, feeds_sql.LATEST_RATINGS_SQL),
     "daily_vote_growth": (jobs.daily_vote_growth, feeds_sql.DAILY_VOTE_GROWTH_SQL),
     "late_snapshot_report": (jobs.late_snapshot_report, feeds_sql.LATE_SNAPSHOT_REPORT_SQL),
+    "weekly_vote_chart": (jobs.weekly_vote_chart, feeds_sql.WEEKLY_VOTE_CHART_SQL),
     "hourly_snapshot_counts": (jobs.hourly_snapshot_counts, feeds_sql.HOURLY_SNAPSHOT_COUNTS_SQL),
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import day_name, month_name
 from collections import Counter
 
 import pytest
@@ -44,3 +45,32 @@ def test_reports_count_dimension_rows(spark, tables):
     assert {r[0]: r[1] for r in jobs.people_by_age(spark, folder).collect()} == ages
     years = Counter(r.date_published.year for r in films if r.date_published)
     assert [tuple(r) for r in jobs.movies_per_year(spark, folder).collect()] == sorted(years.items())
+
+
+def test_event_dimensions_equal_python_dates(spark, tables):
+    times = [r.ts for r in rows(spark, tables("odd"), "events")]
+    days = sorted({t.date() for t in times if t})
+    found = [tuple(r) for r in jobs.calendar_dimension_events(spark, tables("odd")).where("date is not null").orderBy("date").collect()]
+    number = lambda d: d.isoweekday() % 7 + 1  # Sunday is 1, and 1 is labelled Monday
+    assert found == [
+        (i + 1, d, d.day, number(d), d.isocalendar().week, d.month, (d.month + 2) // 3, d.year, day_name[number(d) - 1], month_name[d.month])
+        for i, d in enumerate(days)
+    ]
+    hours = sorted(t.replace(minute=0, second=0, microsecond=0) for t in times if t)
+    found = [tuple(r) for r in jobs.clock_dimension_events(spark, tables("odd")).where("timestamp is not null").orderBy("dim_time_id").collect()]
+    assert found == [(i + 1, t, int(t.strftime("%I")), t.strftime("%p")) for i, t in enumerate(hours)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_weekdays_and_multiplicities_count_star_rows(spark, tables, scale):
+    folder = tables(scale)
+    films = jobs.dim_movie(spark, folder).collect()
+    weekday = lambda r: r.date_published.isoweekday() % 7 + 1
+    dated = [r for r in films if r.date_published]
+    per_day = Counter(map(weekday, dated))
+    found = {r.day_of_week: (r.day_of_week_name, r.movie_rows, r.movies) for r in jobs.releases_by_weekday(spark, folder).collect()}
+    assert found == {d: (day_name[d - 1], n, len({r.dim_movie_id for r in dated if weekday(r) == d})) for d, n in per_day.items()}
+    genres, facts = Counter(r.dim_movie_id for r in films), Counter(r.fact_movie_id for r in jobs.fact_movie(spark, folder).collect())
+    people, ratings = Counter(r.starred_movie_id for r in jobs.dim_person(spark, folder).collect()), Counter(r.movie_id for r in rows(spark, folder, "ratings"))
+    found = {r.movie_id: tuple(r)[1:] for r in jobs.fact_row_multiplicity(spark, folder).collect()}
+    assert found == {m: (n, genres[m], people[m], facts[m]) for m, n in ratings.items()}
