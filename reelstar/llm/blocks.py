@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -122,12 +123,40 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
-    """A 64-bit hash of each byte span, the same wherever the bytes stand."""
+#: Strings up to this many bytes have polynomial hashes; modulo a power of two, these fail for some patterns of a thousand.
+POLYNOMIAL = 256
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each string of ``width`` bytes, for many strings that overlap."""
+    if width > POLYNOMIAL:
+        return span_hashes(data, starts, starts + width, seed)
+    base = BASES[seed]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(base, len(data)), out=sums[1:])
     inverse = powers(pow(base, -1, 1 << 64), len(data) + 1)
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    return mixed((sums[starts + width] - sums[starts]) * inverse[starts])
+
+
+#: Spans up to this many bytes are hashed together, eight bytes at a time.
+SHORT = 32
+#: The lowest n bytes of eight.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each byte span, the same wherever the bytes stand; seeds give independent hashes."""
+    sizes = ends - starts
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))  # from every byte on
+    hashes = mixed(sizes.astype(np.uint64) + np.uint64(BASES[seed]))
+    for done in range(0, SHORT, 8):
+        left = np.flatnonzero((sizes > done) & (sizes <= SHORT))
+        part = eights[starts[left] + done] & LOW_BYTES[np.minimum(sizes[left] - done, 8)]
+        hashes[left] = mixed(hashes[left] ^ part)
+    long = np.flatnonzero(sizes > SHORT)
+    content, digest = memoryview(np.ascontiguousarray(data)), xxhash.xxh64_intdigest
+    hashes[long] = np.fromiter((digest(content[a:b], seed) for a, b in zip(starts[long].tolist(), ends[long].tolist())), np.uint64, len(long))
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, document: np.ndarray, width: int, base: int = BASES[1]) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,8 @@ WINDOW_ENTROPIES = tuple(f"entropy_{w}" for w in WINDOWS)
 #: Differences from the middle half that are never held against a text, by measure with a band.
 HARMLESS = {"chars_per_token": 0.1, "byte_share": 0.02} | dict.fromkeys(WINDOW_ENTROPIES, 0.5)
 REPEAT_WINDOW = 5
+#: Bands of up to this many languages are sent to every executor, so that documents need not move; a band takes under a kilobyte.
+MOST_BROADCAST = 10_000
 
 
 def _sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -136,6 +138,8 @@ def apply_fertility_rules(documents: DataFrame, model: PieceModel, width: float
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[2]
         slack = F.greatest(spread * (high - low), F.lit(harmless))
         fits = fits & F.coalesce(F.col(m).between(low - slack, high + slack), F.lit(True))
+    bands = bands.checkpoint()
+    bands = F.broadcast(bands) if bands.count() <= MOST_BROADCAST else bands
     judged = measured.join(bands, group == F.col("band_of"), "left")
     kept = ~F.col("base_failed") & fits
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), F.col("n_tokens").cast("long"), *MEASURES)

@@ -54,7 +54,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as vocabulary pieces, with a digest of the text that they decode to."""
     model = pieces.load_pieces(piece_file())
-    decoded = pieces.decode_texts(pieces.encode_texts(_table(spark, folder, "documents"), model), model)
+    decoded = pieces.encode_texts(_table(spark, folder, "documents"), model, decoded=True)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.sha2("text", 256).alias("text_sha256"))
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.blocks import Block, letters_of, map_blocks
-from reelstar.llm.folds import bounded_sample
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -44,24 +43,32 @@ def trigram_counts(block: Block) -> np.ndarray:
 
 
 def learn_languages(documents: DataFrame, per_language: int = 5000) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang``, from at most ``per_language`` texts of a language."""
+    """Learn from ``text`` and non-null ``lang``, from about ``per_language`` texts of a language, or all if fewer.
+
+    The texts are drawn by a hash of ``doc_id``, for all languages in one pass.
+    """
     known = documents.where(F.col("lang").isNotNull())
-    names = sorted(r[0] for r in known.select("lang").distinct().collect())
-    grams = []
-    for name in names:
-        texts = bounded_sample(known.where(F.col("lang") == name).select("doc_id"), "doc_id", per_language)
-        texts = known.where(F.col("lang") == name).join(F.broadcast(texts.distinct()), "doc_id", "left_semi").select("text")
-
-        def counted(block: Block) -> pa.RecordBatch:
-            total = trigram_counts(block).sum(axis=0, dtype=np.float64)
-            full = np.flatnonzero(total)
-            return pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["bucket", "n"])
-
-        counts = np.ones(BUCKETS)
-        for bucket, n in map_blocks(texts, counted, "bucket long, n double", lower=True).groupBy("bucket").agg(F.sum("n")).collect():
-            counts[bucket] += n
-        grams.append(counts / counts.sum())
-    return LanguageModel(tuple(names), np.array(grams, np.float32).reshape(len(names), BUCKETS))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    names = sorted(sizes)
+    if not names:
+        return LanguageModel((), np.zeros((0, BUCKETS), np.float32))
+    share = F.create_map(*(F.lit(v) for name in names for v in (name, min(1.0, per_language / sizes[name]))))
+    number = F.create_map(*(F.lit(v) for i, name in enumerate(names) for v in (name, i)))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
+
+    def counted(block: Block) -> pa.RecordBatch:
+        counts, language = trigram_counts(block), block.rows["language"].to_numpy()
+        totals = np.zeros((len(names), BUCKETS))
+        np.add.at(totals, language, counts)
+        spoken, bucket = np.nonzero(totals)
+        return pa.RecordBatch.from_arrays([pa.array(spoken), pa.array(bucket), pa.array(totals[spoken, bucket])], ["language", "bucket", "n"])
+
+    texts = known.where(drawn).select(number[F.col("lang")].alias("language"), "text")
+    grams = np.ones((len(names), BUCKETS))
+    found = map_blocks(texts, counted, "language long, bucket long, n double", lower=True)
+    for language, bucket, n in found.groupBy("language", "bucket").agg(F.sum("n")).collect():  # a row per language and bucket at most
+        grams[language, bucket] += n
+    return LanguageModel(tuple(names), (grams / grams.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 def mixture(counts: np.ndarray, grams: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

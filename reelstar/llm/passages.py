@@ -40,7 +40,7 @@ def joined(block: Block, words: Words, kept: np.ndarray) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Windows:
-    """All windows of a chunk: 64-bit names, marks that tell apart strings of one name, ranks of their documents,
+    """All windows of a chunk: 64-bit names, marks from hashes of their own that tell apart strings of one name, ranks of their documents,
     and for each block of texts its words and the first word of each of its windows."""
 
     names: np.ndarray
@@ -53,11 +53,11 @@ def windows_of(rows: pa.Table, width: int) -> Windows:
     places, names, marks, ranks = [], [], [], []
     for block in text_blocks(rows.to_batches()):
         words = words_of(block)
-        row, named = words.document, span_hashes(block.data, words.starts, words.ends)
+        row, (named, marked) = words.document, (span_hashes(block.data, words.starts, words.ends, seed) for seed in (0, 1))
         name, first = window_hashes(named, row, width)
         places.append((block, words, first))
         names.append(name)
-        marks.append(window_hashes(named, row, width, BASES[0])[0] >> np.uint64(32))
+        marks.append(window_hashes(marked, row, width, BASES[0])[0] >> np.uint64(32))
         ranks.append(ranks_of(block.rows["doc_id"])[row[first]])
     return Windows(np.concatenate(names), np.concatenate(marks), np.concatenate(ranks), places)
 

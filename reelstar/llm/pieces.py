@@ -184,15 +184,29 @@ def encode_block(model: PieceModel, block: Block) -> tuple[np.ndarray, np.ndarra
     return ids, np.diff(total[np.searchsorted(starts, border)])
 
 
-def encode_texts(documents: DataFrame, model: PieceModel, keep: str = "doc_id") -> DataFrame:
-    """``keep`` and ``token_ids`` of every whole text; a null or empty text has none."""
+def decode_ids(model: PieceModel, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The texts that the pieces stand for, ``counts`` of them each; bytes that form no character become ``�``."""
+    size = np.diff(model.places)[ids]
+    letters = model.letters[ranges(model.places[ids], size)].tobytes()
+    ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    return pa.array([letters[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def encode_texts(documents: DataFrame, model: PieceModel, keep: str = "doc_id", decoded: bool = False) -> DataFrame:
+    """``keep`` and ``token_ids`` of every whole text; a null or empty text has none.
+
+    With ``decoded`` the same pass also adds ``text``, decoded from the ids again.
+    """
 
     def encoded(block: Block) -> pa.RecordBatch:
         ids, counts = encode_block(model, block)
         places = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pa.RecordBatch.from_arrays([block.rows[keep], pa.ListArray.from_arrays(places, pa.array(ids, pa.int32()))], [keep, "token_ids"])
+        columns = {keep: block.rows[keep], "token_ids": pa.ListArray.from_arrays(places, pa.array(ids, pa.int32()))}
+        if decoded:
+            columns["text"] = decode_ids(model, ids, counts)
+        return pa.RecordBatch.from_pydict(columns)
 
-    return map_blocks(documents.select(keep, "text"), encoded, "token_ids array<int>", (keep,))
+    return map_blocks(documents.select(keep, "text"), encoded, "token_ids array<int>" + ", text string" * decoded, (keep,))
 
 
 def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -200,15 +214,11 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decoded(batches):
         for batch in batches:
-            lists = batch["token_ids"].fill_null([]) if batch["token_ids"].null_count else batch["token_ids"]
-            texts = []
-            for low in range(0, len(lists), 256):
-                part = lists[low : low + 256]
-                ids, count = part.flatten().to_numpy(zero_copy_only=False), part.value_lengths().to_numpy()
-                size = np.diff(model.places)[ids]
-                letters = model.letters[ranges(model.places[ids], size)].tobytes()
-                ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count)])].tolist()
-                texts += [letters[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                lists = part["token_ids"].fill_null([]) if part["token_ids"].null_count else part["token_ids"]
+                texts = decode_ids(model, lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "text"])
+        pa.default_memory_pool().release_unused()
 
     return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("text", StringType())]))

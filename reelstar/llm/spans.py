@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstar.llm.blocks import BASES, Block, covered, ranges, span_hashes, text_blocks
+from reelstar.llm.blocks import Block, covered, ranges, span_hashes, string_hashes, text_blocks
 from reelstar.llm.rollcall import ASKED, answers, ask, deal, heard, per_chunk
 
 #: The lower bits of a hash give way to the place in the text, so that the first of equal anchors counts.
@@ -52,7 +52,7 @@ def stretches_of(blocks: list[Block], length: int) -> Stretches:
         if size < length:
             continue
         places = np.arange(size - inner + 1)
-        hashes = span_hashes(block.data, places, places + inner)
+        hashes = string_hashes(block.data, places, inner)
         mask = np.uint64((1 << PLACE_BITS) - 1)
         lowest = sliding_minimum((hashes & ~mask) | (places.astype(np.uint64) & mask), length - inner + 1)
         strings = np.arange(len(lowest))
@@ -63,7 +63,7 @@ def stretches_of(blocks: list[Block], length: int) -> Stretches:
         begins = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(strings, prepend=-2) != 1))
         starts, sizes = strings[begins], np.diff(np.append(begins, len(strings)))
         ends = starts + sizes - 1 + length
-        names, marks = (span_hashes(block.data, starts, ends, base) for base in BASES)
+        names, marks = (span_hashes(block.data, starts, ends, seed) for seed in (0, 1))
         parts.append((np.full(len(starts), number), starts, sizes, hashes[anchor[begins]], names, marks >> np.uint64(32)))
     empty = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 3
     return Stretches(*(np.concatenate(x) for x in zip(empty, *parts)))
@@ -106,7 +106,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
         for number, block in enumerate(blocks):
             own = stretch[s.block[stretch] == number]
             starts = ranges(s.starts[own], s.sizes[own])
-            found.append((starts, *(span_hashes(block.data, starts, starts + length, base) for base in BASES)))
+            found.append((starts, *(string_hashes(block.data, starts, length, seed) for seed in (0, 1))))
         starts, strings, marks = (np.concatenate(x) for x in zip(*found))
         return (shared | (names > 1))[name], np.repeat(stretch, s.sizes[stretch]), starts, strings, marks >> np.uint64(32)
 

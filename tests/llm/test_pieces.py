@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelstar.llm import fertility, pieces
 from reelstar.llm.jobs import piece_file
+from reelstar.llm.passages import remove_passages
+from reelstar.llm.spans import remove_repeated_spans
 from tests.llm.corpus import WORD, bag, table, texts
 
 
@@ -40,6 +42,22 @@ def test_decoding_gives_back_every_text(spark, model):
     assert bag((r.doc_id, r.text) for r in decoded.collect()) == bag((i, t or "") for i, t in texts())
 
 
+def test_one_pass_decodes_what_it_encodes(spark, model):
+    two = pieces.decode_texts(pieces.encode_texts(table(spark), model), model)
+    assert bag(pieces.encode_texts(table(spark), model, decoded=True).collect()) == bag(two.collect())
+
+
+def test_long_words_that_mirror_each_other_stay_apart(spark, model):
+    """Words in which a and b take turns as in the Thue-Morse sequence, whose polynomial hashes are equal."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"{word} {mirror}"), (2, f"{word}\n{mirror}"), (3, " ".join([word, *"cdefghijklmn"])), (4, " ".join([mirror, *"cdefghijklmn"]))]
+    assert bag((r.doc_id, r.text) for r in pieces.encode_texts(table(spark, rows), model, decoded=True).collect()) == bag(rows)
+    assert {r.n_dup_lines for r in fertility.apply_fertility_rules(table(spark, rows), model).collect()} == {0}
+    assert {r.n_removed for r in remove_passages(table(spark, rows)).collect()} == {0}
+    assert {r.n_removed for r in remove_repeated_spans(table(spark, [(1, word[:1024]), (2, mirror[:1024])]), 1024).collect()} == {0}
+
+
 def test_counts_equal_a_plain_count(spark, model):
     expected = []
     for i, t in texts():
