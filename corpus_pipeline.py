@@ -16,7 +16,7 @@ from reelstar.session import run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, such as those without a letter."""
+    """Drop documents in no language, such as those without a letter; null and empty texts go here."""
     return languages.keep_identified(docs, languages.learn_languages(docs))
 
 
@@ -37,9 +37,9 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left, with the text that they decode to."""
+    """Token ids of every document that is left, with the text that they decode to; null and empty texts have none."""
     model = pieces.load_pieces(piece_file())
-    return pieces.decode_texts(pieces.encode_texts(docs, model), model)
+    return pieces.encode_texts(docs, model, decoded=True)
 
 
 STAGES = [
