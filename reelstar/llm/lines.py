@@ -20,6 +20,8 @@ from reelstar.session import run_folder
 #: Word frequencies are counted in this many hash buckets; a bucket's count orders its words.
 BUCKETS = 1 << 18
 NAME_BITS = 54
+#: Line ids that every executor can hold to look lines up; they take some 16 bytes each.
+MOST_BROADCAST = 2_000_000
 #: Room for rounding where sizes are compared with fractions.
 SLACK = 1e-9
 
@@ -118,11 +120,12 @@ def _pairs(heads: DataFrame, late: DataFrame, folder: str, similarity: float) ->
 def _verified(pairs: DataFrame, lines: DataFrame, folder: str, similarity: float) -> DataFrame:
     """``id`` of the later line of each pair whose whole word sets are similar.
 
-    Pairs are stored first.  Spark then knows how many lines are in question, and while they are few it
-    looks them up where the documents are read, instead of shuffling all texts.
+    Pairs are stored first, which shows how many lines are in question.  Up to ``MOST_BROADCAST`` of them are
+    looked up where the documents are read; only beyond that all texts are shuffled to find them.
     """
     pairs = _stored(pairs, f"{folder}/pairs")
     asked = _stored(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), f"{folder}/asked")
+    asked = F.broadcast(asked) if asked.count() <= MOST_BROADCAST else asked
     texts = lines.join(asked, "id", "left_semi").groupBy("id").agg(F.min(F.struct("spot", "line")).alias("first"))
     x, y = (texts.select(F.col("id").alias(c), F.struct("first.spot", "id", "first.line").alias(f"line_{c}")) for c in "xy")
     both = pairs.join(x, "x").join(y, "y").select(F.greatest("line_x", "line_y")["id"].alias("id"), *(
