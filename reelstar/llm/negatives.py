@@ -143,7 +143,9 @@ def hard_negatives(
     spread = rows.withColumn("tile", dealt(tiles, "row")).withColumn("panel", every(panels))
 
     def met(anchors: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], columns: list[str]) -> DataFrame:
-        queries = anchors.withColumn("panel", dealt(panels, "anchor")).withColumn("tile", every(tiles))
+        # Both sides come from one table; without columns of its own, one would lose those that a query doesn't return.
+        own = anchors.select(*(F.col(c).alias(c) for c in anchors.columns))
+        queries = own.withColumn("panel", dealt(panels, "anchor")).withColumn("tile", every(tiles))
         none = pa.table([pa.array([], pa.int64())] * len(columns), columns)
         both = lambda a, r: function(a, r) if len(a) and len(r) else none
         tiled = queries.groupBy("panel", "tile").cogroup(spread.groupBy("panel", "tile"))

@@ -46,6 +46,11 @@ def test_negatives_equal_a_plain_search(spark, monkeypatch):
     assert bag(hard_negatives(frame, F.col("vec_id") % 20 == 0).collect()) == bag(expected(rows))
 
 
+def test_rows_can_be_counted_without_their_columns(spark):
+    found = hard_negatives(spark.createDataFrame(vectors(100), SCHEMA), F.col("vec_id") % 20 == 0)
+    assert found.count() == len(found.collect()) == found.select("rank").count() > 0
+
+
 def test_products_are_exact(spark):
     draw = np.random.default_rng(1)
     for m, k, n in ((1, 1, 1), (70, 100, 257), (130, 64, 40), (65, 0, 3)):
