@@ -8,7 +8,7 @@ k rows are unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,11 +40,19 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     columns), each sub-group keeps its own k best, and the final window ranks
     at most ``k * salt_buckets`` candidates per group.
     """
-    from pyspark.sql import Window
-
     salt = F.pmod(F.xxhash64(salt_on if salt_on is not None else F.struct(*df.columns)), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     local = Window.partitionBy(*group, "_salt").orderBy(*order)
     candidates = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_salt")
     final = Window.partitionBy(*group).orderBy(*order)
     return candidates.withColumn(rank_name, F.row_number().over(final).cast("int")).where(F.col(rank_name) <= k)
+
+
+def numbered(report: DataFrame) -> DataFrame:
+    """An ordered report with the ``position`` of each row, from 1, in front.
+
+    Reports are as small as their groups or their k, so one task numbers them.
+    """
+    place = report.withColumn("_place", F.monotonically_increasing_id())  # rises along the order
+    position = F.row_number().over(Window.orderBy("_place")).alias("position")
+    return place.select(position, *report.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.bags import bag_changes
+from reelstar.operators.topk import numbered
 from reelstar.plans import changes, dashboard, refresh, star
 from reelstar.plans.loads import load_lines
 from reelstar.sources import landing
@@ -100,16 +101,25 @@ def report_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_dashboard(spark: SparkSession, staging: Staging, namespace: str, as_of: str | None = None) -> DataFrame:
-    """Build the star, then store each report in report order in its own folder; rows per report.
+    """Build the star, then store each report, with the ``position`` of its rows, in its own table; rows per report.
 
-    Reports are small (bounded by their groups or by k), so each is written as
-    one ordered file.
+    The reports need counts and means only, so they use a fact whose same-day rows are counted, not the stored one.
     """
     tables = publish_star(staging, namespace, as_of)
-    counts = []
-    for name, df in report_frames(tables).items():
-        counts.append((name, publish(df, namespace, f"report_{name}", partitions=1).count()))
-    return _counts(spark, "report_name", counts)
+    fact = star.weighted_fact(staging.ratings, tables["dim_movie"], tables["dim_person"], staging.movie)
+    reports = report_frames(tables | {"fact_movie": fact})
+    stored = {name: publish(numbered(df), namespace, f"report_{name}", partitions=1) for name, df in reports.items()}
+    return _counts(spark, "report_name", [(name, df.count()) for name, df in stored.items()])
+
+
+def stored_report_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    """``report_name``, ``position`` and ``row_values`` (the columns as text) of every row of the stored reports."""
+    frames = []
+    for name in REPORTS:
+        report = read_published(spark, namespace, f"report_{name}")
+        values = F.array(*(F.col(c).cast("string") for c in report.columns if c != "position"))
+        frames.append(report.select(F.lit(name).alias("report_name"), "position", values.alias("row_values")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def delivered_staging(landing_lines: DataFrame) -> Staging:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.operators import audit
-from reelstar.plans import catalog, changes, dashboard, etl, exports, models, network, star
+from reelstar.operators import audit, profile
+from reelstar.plans import audience, catalog, changes, dashboard, etl, exports, models, network, star
 from reelstar.plans.loads import load_lines, new_load_id
 from reelstar.sources import landing
 from reelstar.sources.tables import read_staging, read_table
@@ -23,6 +23,7 @@ from reelstar.sources.warehouse import append, ensure_namespace, publish, replac
 
 NAMESPACE = "film_star"
 LOAD_NAMESPACE = "film_staging"
+REPORT_DATE = "2027-01-01"  # when ages are taken in jobs whose results are compared between runs
 
 
 def _star(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> dict[str, DataFrame]:
@@ -346,6 +347,13 @@ def person_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return network.person_duplicate_clusters(*_t(spark, tables_dir, "person"))
 
 
+def merged_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store which person ids are merged into which, then every credit under its surviving id."""
+    person, role, director = _t(spark, tables_dir, "person", "role_mapping", "director_mapping")
+    survivors = publish(network.surviving_ids(person), MERGED_NAMESPACE, "merged_ids")
+    return publish(network.merged_credits(role, director, survivors), MERGED_NAMESPACE, "credits")
+
+
 def genre_label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.genre_label_normalization(*_t(spark, tables_dir, "genre"))
 
@@ -412,6 +420,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str | None =
     return etl.refresh_dashboard(spark, read_staging(spark, tables_dir), "film_dashboard", as_of)
 
 
+def dashboard_refresh_rows(spark: SparkSession, tables_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Refresh the dashboard, then read back every row of the stored reports."""
+    dashboard_refresh(spark, tables_dir, as_of)
+    return etl.stored_report_rows(spark, "film_dashboard")
+
+
+def delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the valid rows of a delivery with the stored tables, column by column, before merging it."""
+    delivered = etl.delivered_staging(_landing(spark, tables_dir))
+    return profile.column_profile(read_staging(spark, tables_dir).tables(), delivered.tables())
+
+
 def star_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Merge the delivery into staging and refresh the star in namespace ``film_star_current``."""
     return etl.refresh_star_after_delivery(
@@ -419,7 +439,7 @@ def star_incremental_refresh(spark: SparkSession, tables_dir: str, as_of: str |
     )
 
 
-def star_incremental_changes(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+def star_incremental_changes(spark: SparkSession, tables_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Which star rows the delivery adds, removes or changes."""
     before = read_staging(spark, tables_dir)
     after = etl.publish_staging(etl.merged_staging(before, _landing(spark, tables_dir)), "film_changes_staging")
@@ -447,6 +467,24 @@ def income_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(models.income_imputation(movie, genre, ratings, path), MODEL_NAMESPACE, "income_estimates")
 
 
+# ---- audience ----------------------------------------------------------------------------
+
+HOLDOUT_START = "2026-12-01 00:00:00"
+
+
+def audience_by_age_group(spark: SparkSession, tables_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    return audience.audience_by_age_group(read_table(spark, tables_dir, "viewings"), read_table(spark, tables_dir, "viewers"), as_of)
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, before: str = HOLDOUT_START) -> DataFrame:
+    """Learn tastes from viewings before a time, store them, and store ten further films for every viewer."""
+    viewings, genre = (read_table(spark, tables_dir, name) for name in ("viewings", "genre"))
+    history = audience.watched_before(viewings, before)
+    tastes, charts = audience.fit_tastes(history, genre)
+    tastes, charts = publish(tastes, MODEL_NAMESPACE, "viewer_tastes"), publish(charts, MODEL_NAMESPACE, "genre_charts")
+    return publish(audience.recommend(history, tastes, charts), MODEL_NAMESPACE, "recommendations")
+
+
 # ---- rating snapshot feed (streaming) ----------------------------------------------------
 
 def _feed(tables_dir: str) -> str:

@@ -53,6 +53,24 @@ def person_duplicate_clusters(person: DataFrame) -> DataFrame:
     )
 
 
+def surviving_ids(person: DataFrame) -> DataFrame:
+    """``name_id`` and ``surviving_id``, the smallest id of its cluster, for every id that is merged into another."""
+    clusters = person_duplicate_clusters(person)
+    return clusters.where(F.col("name_id") != F.col("cluster")).select("name_id", F.col("cluster").alias("surviving_id"))
+
+
+def merged_credits(role_mapping: DataFrame, director_mapping: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Distinct acting and directing credits of surviving ids, with how many original ids each unites.
+
+    Equal credits are brought together before the join, and the join meets at most one survivor per id.
+    """
+    directed = director_mapping.select("movie_id", "name_id", F.lit("director").alias("category"))
+    credits = role_mapping.select("movie_id", "name_id", "category").unionByName(directed).distinct()
+    name = F.coalesce("surviving_id", "name_id").alias("name_id")
+    moved = credits.join(survivors, "name_id", "left").select("movie_id", name, "category")
+    return moved.groupBy("movie_id", "name_id", "category").agg(F.count(F.lit(1)).alias("merged_ids"))
+
+
 def genre_label_normalization(genre: DataFrame) -> DataFrame:
     """Each raw genre label with its row count and the canonical label of its normal form.
 

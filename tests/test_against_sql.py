@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstar.plans import catalog_sql, jobs
+from reelstar.plans import audience_sql, catalog_sql, jobs
 from reelstar.streaming import feeds_sql
 from tests.helpers import duckdb_over, rows_of, same_bag, sql_rows
 
@@ -41,6 +41,7 @@ CASES = {
     "known_for_movies_explode": (jobs.known_for_movies_explode, catalog_sql.KNOWN_FOR_MOVIES_EXPLODE_SQL),
     "people_by_age_distinct": (jobs.people_by_age_distinct, catalog_sql.PEOPLE_BY_AGE_DISTINCT_SQL),
     "top_directors_distinct": (jobs.top_directors_distinct, catalog_sql.TOP_DIRECTORS_DISTINCT_SQL),
+    "audience_by_age_group": (jobs.audience_by_age_group, audience_sql.AUDIENCE_BY_AGE_GROUP_SQL),
     "rating_snapshot_dedup": (jobs.rating_snapshot_dedup, feeds_sql.SNAPSHOT_DEDUP_SQL),
     "rating_latest_upsert": (jobs.rating_latest_upsert, feeds_sql.LATEST_RATINGS_SQL),
     "daily_vote_growth": (jobs.daily_vote_growth, feeds_sql.DAILY_VOTE_GROWTH_SQL),
