@@ -32,30 +32,43 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def link_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node that links reach, for each node of ``links`` (``a``, ``b``) but the roots.
+
+    Each round links the larger neighbours of every node to its smallest one, then the smaller ones too, until
+    nothing changes; the number of rounds grows with the logarithm of the longest path.  A node with very many
+    links is met by sums before the shuffle and by joins whose large partitions Spark splits.
+    """
+    flat = lambda a, b: F.struct(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    pairs = _cut(links.where("a <> b").select(flat(F.col("a"), F.col("b")).alias("p")).select("p.*").distinct())
+    before = None
+    while True:
+        both = pairs.union(pairs.select("root", "node"))
+        lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
+        larger = both.where("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        larger = larger.where("node <> root").distinct()
+        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
+        smaller = larger.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        pairs = _cut(smaller.union(lowest.select("node", F.col("low").alias("root"))).distinct())
+        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if state == before:
+            return pairs
+        before = state
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared groups.
 
-    ``edges`` holds distinct ``(node, group)`` rows.  Each round gives every
-    group the smallest label among its nodes and every node the smallest
-    label among its groups, until no label changes.  Returns ``(node,
-    component, component_size)``.
+    ``edges`` holds distinct ``(node, group)`` rows.  Linking each node to the smallest one of its group joins the
+    group with as many links as it has nodes.  Returns ``(node, component, component_size)``.
     """
     e = _cut(edges)
-    labels = _cut(e.select("node").distinct().withColumn("label", F.col("node")))
-    while True:
-        group_label = e.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        new = e.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("label"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), F.col("component_size").cast("bigint")
+    links = e.join(e.groupBy("group").agg(F.min("node").alias("b")), "group").select(F.col("node").alias("a"), "b")
+    labels = e.select("node").distinct().join(link_components(links), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:

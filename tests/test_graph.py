@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-from reelstar.operators.graph import connected_components, hop_distances, memberships
+from reelstar.operators.graph import connected_components, hop_distances, link_components, memberships
 from reelstar.operators.similarity import similar_pairs
 from reelstar.plans import network
 
@@ -88,6 +88,18 @@ def test_components(spark, made_up):
     assert got == want
 
 
+def test_components_of_a_long_chain_and_an_empty_table(spark):
+    chain = spark.range(3000).selectExpr("id as node", "explode(array(id, id + 1)) as `group`")
+    assert {tuple(r)[1:] for r in connected_components(chain).collect()} == {(0, 3000)}
+    assert connected_components(chain.where("node < 0")).count() == 0
+
+
+def test_linked_numbers_reach_the_smallest(spark):
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    assert {r.root for r in link_components(chain).collect()} == {0}
+    assert link_components(chain.where("a < 0")).count() == 0
+
+
 def test_distances(spark, made_up):
     w = pair_graph(MEMBERS)
     assert {r.node: r.distance for r in hop_distances(made_up, "f").collect()} == brute_distances(w, "f")
