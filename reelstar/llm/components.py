@@ -1,12 +1,8 @@
-"""Connected components of a link table, in a number of rounds that grows with the logarithm of its paths."""
+"""Links among numbered nodes, reduced to as few as join the same groups."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelstar.session import checkpoint_root
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,28 +20,3 @@ def spanning_links(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.n
             node = np.flatnonzero(label != np.arange(size))
             return node, label[node]
         label = new
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node that links reach, for each node of ``links`` (``a``, ``b``) but the roots.
-
-    Each round links the larger neighbours of every node to its smallest one, then the smaller ones too,
-    until nothing changes.  Rounds read what the last one wrote to the checkpoint folder.  A node with very
-    many links is met by sums before the shuffle and by joins whose large partitions Spark splits.
-    """
-    checkpoint_root(links.sparkSession)
-    flat = lambda a, b: F.struct(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    pairs = links.where("a <> b").select(flat(F.col("a"), F.col("b")).alias("p")).select("p.*").distinct().checkpoint()
-    before = None
-    while True:
-        both = pairs.union(pairs.select("root", "node"))
-        lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = both.where("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        larger = larger.where("node <> root").distinct()
-        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        pairs = smaller.union(lowest.select("node", F.col("low").alias("root"))).distinct().checkpoint()
-        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return pairs
-        before = state

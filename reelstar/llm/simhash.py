@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.blocks import IN_WORD, Block, map_blocks, words_of
-from reelstar.llm.components import components, spanning_links
+from reelstar.llm.components import spanning_links
 from reelstar.llm.expressions import row_key
+from reelstar.operators.graph import link_components
 from reelstar.session import checkpoint_root
 
 LOWER = np.where((np.arange(256) > 64) & (np.arange(256) < 91), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -103,7 +104,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4) ->
     checkpoint_root(documents.sparkSession)
     marked = simhash(documents, shingle).checkpoint()
     groups = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    joined = groups.join(components(close_links(groups.select("bits"), radius)), F.col("bits") == F.col("node"), "left")
+    joined = groups.join(link_components(close_links(groups.select("bits"), radius)), F.col("bits") == F.col("node"), "left")
     rooted = joined.select("bits", "first_id", F.coalesce("root", "bits").alias("root")).checkpoint()
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("bits", "component_id")

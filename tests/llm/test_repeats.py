@@ -64,16 +64,24 @@ def test_cleaned_documents_keep_their_columns(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "a b c\nd e f", 2: "\nnew line", 3: "", 4: None}
 
 
+def _holds(words: list[str], item: list[str]) -> bool:
+    """Whether four fifths of the item's shingles of five words, or of all its words if fewer, are among the words."""
+    width = min(5, len(item))
+    grams = lambda w: {tuple(w[k : k + width]) for k in range(len(w) - width + 1)}
+    return len(grams(item) & grams(words)) >= 0.8 * len(grams(item))
+
+
 def test_contained_items_equal_a_plain_search(spark):
     items = [(1, sentences(1, 40, 20)[4]), (2, sentences(9, 1, 30)[0]), (3, "too short"), (4, None), (1, sentences(1, 40, 20)[4])]
-    grams = lambda t: (lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)})(WORD.findall((t or "").lower()))
-    expected = {
-        (i, n) for i, t in texts() for n, item in items if grams(item) and len(grams(item) & grams(t)) >= 0.8 * len(grams(item))
-    }
+    items += [(5, " Other"), (6, "row OF the same"), (7, " \n"), (8, "")]
+    words = lambda t: WORD.findall((t or "").lower())
+    expected = {(i, n) for i, t in texts() for n, item in items if words(item) and _holds(words(t), words(item))}
+    assert {n for _, n in expected} >= {1, 5, 6}
     found = contamination.contained_items(table(spark), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected != set()
     clean = contamination.drop_contaminated(table(spark), spark.createDataFrame(items, "item_id long, text string"))
-    assert clean.count() == len(texts()) - sum(i in {d for d, _ in expected} for i, _ in texts())
+    hit = lambda t: any(words(item) and _holds(words(t), words(item)) for _, item in items)
+    assert clean.count() == sum(not hit(t) for _, t in texts())
 
 
 @pytest.mark.parametrize("job", [lines.line_report, passages.remove_passages, spans.remove_repeated_spans])

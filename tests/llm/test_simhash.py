@@ -5,7 +5,6 @@ from __future__ import annotations
 import xxhash
 
 from reelstar.llm import simhash
-from reelstar.llm.components import components
 from tests.llm.corpus import WORD, table, texts
 
 
@@ -35,9 +34,3 @@ def test_one_document_of_each_group_stays(spark):
     stay = simhash.drop_near_duplicates(table(spark))
     assert stay.columns == table(spark).columns
     assert groups <= stay.count() <= groups + 2  # documents without an id form groups of their own
-
-
-def test_components_of_a_long_chain_and_an_empty_table(spark):
-    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
-    assert {r.root for r in components(chain).collect()} == {0}
-    assert components(chain.where("a < 0")).count() == 0
