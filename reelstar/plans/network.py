@@ -95,7 +95,7 @@ def similar_titles(movie: DataFrame, threshold: float = 0.8) -> DataFrame:
     titles = movie.where(F.col("title").isNotNull()).select("title").distinct()
     forms = titles.groupBy(collapse_spaces(F.col("title")).alias("norm")).agg(F.min("title").alias("shown"))
     pairs = similar_pairs(forms, "norm", "norm", threshold=threshold)
-    shown = forms.select("norm", "shown")
+    shown = forms.select("norm", "shown").hint("merge")  # all titles are too many to send to every executor
     named = (
         pairs.join(shown.select(F.col("norm").alias("a"), F.col("shown").alias("ta")), "a")
         .join(shown.select(F.col("norm").alias("b"), F.col("shown").alias("tb")), "b")

@@ -94,6 +94,11 @@ def test_similar_titles_are_found(spark, tables):
     assert want and found == pytest.approx(want)
 
 
+def test_similar_titles_are_not_copied_to_every_executor(spark, tables):
+    plan = jobs.similar_titles(spark, tables("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_merged_delivery_gives_the_star_of_a_full_rebuild(spark, tables):
     folder = tables("sf0.001")
     found = {r.table_name: r.row_count for r in jobs.star_incremental_refresh(spark, folder).collect()}

@@ -5,9 +5,10 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.operators.graph import connected_components, hop_distances, link_components, memberships
-from reelstar.operators.similarity import similar_pairs
+from reelstar.operators.similarity import candidate_pairs, shingles, similar_pairs, summary
 from reelstar.plans import network
 
 
@@ -155,3 +156,14 @@ def test_similar_pairs_find_near_copies(spark):
     assert set(got) == set(want)
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def test_texts_with_a_common_word_are_no_candidates(spark):
+    # made-up titles: one long word in all of them, and one pair of near copies
+    titles = [f"extraordinarily {a}{b}{a}" for a in ("ka", "ze", "mi", "or", "lu") for b in ("bo", "na", "ti", "qu", "fe")]
+    titles += ["the extraordinarily long way home", "the extraordinarily long way homes"]
+    texts = spark.createDataFrame([(t,) for t in titles], "id string").select("id", shingles(F.col("id")).alias("grams"))
+    texts = texts.select("*", F.size("grams").alias("n"), summary(F.col("grams")).alias("bits"))
+    found = {tuple(r) for r in candidate_pairs(texts, 0.8, 20, 5).collect()}
+    near = {(a, b) for a in titles for b in titles if a < b and jaccard(a, b) >= 0.8}
+    assert near <= found and len(found) < 10
