@@ -111,30 +111,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     is ``sum over its groups g of (S_g - x(v))``, where ``S_g`` sums ``x`` over the group.  Nodes without
     links spread their rank evenly; all of them have the same rank, which follows from their number.
 
-    Links have no direction, so the error of plain iteration only ever shrinks along real eigenvalues of
-    at most ``damping``.  Chebyshev steps, which mix in the rank before last, then shrink it by 0.56 a
-    round instead of 0.85.  Rounds go on until the largest relative change of a rank is below ``tol``.
-    Returns ``(node, rank)``.
+    Links have no direction, so ``x`` solves a symmetric linear system, and conjugate gradients find it in far fewer
+    rounds than repeated spreading.  Rounds go on until the largest relative change of a rank is below ``tol``.
+
+    Nodes and groups are numbered, and their memberships kept in the order of both, so a round only moves
+    sums.  Groups of one node link nothing and are left out.  Returns ``(node, rank)``.
     """
     e = _cut(edges)
-    sizes = e.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    nodes = _cut(e.join(sizes, "group").groupBy("node").agg(
+    nodes = _cut(e.select("node").distinct().withColumn("v", F.monotonically_increasing_id()))
+    groups = e.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    groups = _cut(groups.withColumn("g", F.monotonically_increasing_id()))
+    links = _cut(e.join(groups, "group").join(nodes, "node").select("v", "g", "size"))
+    weights = _cut(links.groupBy("v").agg(
         F.sum(F.col("size") - 1).cast("double").alias("W"), F.count(F.lit(1)).cast("double").alias("deg")
     ))
-    n, alone, total = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("W") == 0), F.sum("W")).first()
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "node string, rank double")
-    lonely = (1.0 - damping) / (n - damping * alone)  # also what every linked node receives without its links
-    start = F.lit(lonely) + F.col("W") * ((1.0 - n * lonely) / max(total, 1.0))
-    linked = _cut(nodes.where("W > 0").select("node", "W", "deg", start.alias("rank"), start.alias("before")))
-    weight, change = 1.0, 1.0 if alone < n else 0.0
-    while change >= tol:
-        x = linked.select("node", (F.col("rank") / F.col("W")).alias("x"))
-        group_sum = e.join(x, "node").groupBy("group").agg(F.sum("x").alias("S"))
-        received = e.join(group_sum, "group").groupBy("node").agg(F.sum("S").alias("in_sum"))
-        plain = lonely + damping * (F.col("in_sum") - F.col("deg") * F.col("rank") / F.col("W"))
-        step = (weight * (plain - F.col("before")) + F.col("before")).alias("rank")
-        linked = _cut(linked.join(received, "node").select("node", "W", "deg", step, F.col("rank").alias("before")))
-        change = linked.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
-        weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
-    return nodes.where("W = 0").select("node", F.lit(lonely).alias("rank")).union(linked.select("node", "rank"))
+    n = nodes.count()
+    linked, total = weights.agg(F.count(F.lit(1)), F.coalesce(F.sum("W"), F.lit(1.0))).first()
+    lonely = (1.0 - damping) / (n - damping * (n - linked) or 1.0)  # also what every linked node receives without its links
+    even = lonely * linked / ((1.0 - damping) * total)
+    missing = lonely - (1.0 - damping) * even * F.col("W")
+    state = weights.select("v", "W", "deg", F.lit(even).alias("x"), missing.alias("r"), (missing / F.col("W")).alias("p"))
+    left = state.agg(F.sum(F.col("r") * F.col("p"))).first()[0]
+    parts = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_node, by_group = (links.select("v", "g").repartition(parts, c).sortWithinPartitions(c).persist() for c in ("v", "g"))
+    change = 1.0
+    while left and change >= tol:
+        sums = by_node.join(state.select("v", "p"), "v").groupBy("g").agg(F.sum("p").alias("S"))
+        received = by_group.join(sums, "g").groupBy("v").agg(F.sum("S").alias("in_sum"))
+        q = F.col("W") * F.col("p") - damping * (F.col("in_sum") - F.col("deg") * F.col("p"))
+        step = _cut(state.join(received, "v").select("v", "W", "deg", "x", "r", "p", q.alias("q")))
+        length = left / step.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = step.select("v", "W", "deg", (F.col("x") + length * F.col("p")).alias("x"), (F.col("r") - length * F.col("q")).alias("r"), "p")
+        z = F.col("r") / F.col("W")
+        moves = F.greatest(F.abs(length * F.col("p")), F.abs(z)) / F.greatest("x", lonely / F.col("W"))
+        before = left
+        left, change = moved.agg(F.sum(F.col("r") * z), F.max(moves)).first()
+        state = moved.withColumn("p", z + left / before * F.col("p"))
+    by_node.unpersist()
+    by_group.unpersist()
+    ranks = state.select("v", (F.col("x") * F.col("W")).alias("rank"))
+    return nodes.join(ranks, "v", "left").select("node", F.coalesce("rank", F.lit(lonely)).alias("rank"))

@@ -7,6 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from reelstar.operators import graph
 from reelstar.operators.graph import connected_components, hop_distances, link_components, memberships
 from reelstar.operators.similarity import candidate_pairs, shingles, similar_pairs, summary
 from reelstar.plans import network
@@ -121,6 +122,24 @@ def test_pagerank_on_tables(spark, tables):
         assert abs(got[v] - want[v]) <= 1e-3 * want[v]
 
 
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    rows = [(f"n{i * k % 97}", f"g{i}") for i in range(1, 90) for k in (1, 5, 11)]  # made-up memberships
+    rows += [("hub", f"g{i}") for i in range(1, 90, 3)] + [("alone", "a"), ("also alone", "b")]
+    cuts, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    edges = memberships(spark.createDataFrame(rows, "node string, group string"), "node", "group")
+    got = {r.node: r.rank for r in graph.pagerank(edges).collect()}
+    assert got == pytest.approx(brute_pagerank(pair_graph(rows)), rel=1e-4)
+    assert len(cuts) <= 18
+
+
+def test_pagerank_without_links_or_where_all_are_equal(spark):
+    ranks = lambda rows: {r.node: r.rank for r in graph.pagerank(spark.createDataFrame(rows, "node string, group string")).collect()}
+    assert ranks([]) == {}
+    assert ranks([("a", "m"), ("b", "n")]) == pytest.approx({"a": 0.5, "b": 0.5})
+    assert ranks([("a", "m"), ("b", "m")]) == pytest.approx({"a": 0.5, "b": 0.5})
+
+
 def test_credit_graph_on_tables(spark, tables):
     folder = tables("sf0.001")
     role = spark.read.parquet(f"{folder}/role_mapping.parquet")
