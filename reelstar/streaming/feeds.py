@@ -46,7 +46,7 @@ LATE_LIMIT_HOURS = 48
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file source over a folder, or over one file of a folder.
 
     The file source watches folders; a single file is read as its folder
@@ -55,6 +55,8 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -2,10 +2,10 @@
 
 The landing area is a folder that receives one Parquet file per delivered
 file, rows ``(file_name, line_no, line, arrived_at)``.  A file source reads
-it in arrival order, ``max_files_per_trigger`` files per micro-batch.  Each
-batch is judged by the same rules as the batch loads: valid lines are
-appended to six staging logs and rejected lines to a quarantine, each
-written as ``batch_id=<n>`` folders, so a replayed batch rewrites only its
+it in arrival order, whole files up to ``BATCH_BYTES`` per micro-batch, so that
+many small files cost no more than a few large ones.  Each batch is judged by
+the same rules as the batch loads: valid lines are appended to six staging logs
+and rejected lines to a quarantine, each written as ``batch_id=<n>`` folders, so a replayed batch rewrites only its
 own output.  The query's checkpoint records which files were consumed, so
 a stopped and restarted ingest neither loses nor reads a file twice.
 """
@@ -21,6 +21,9 @@ from reelstar.sources import landing
 from reelstar.sources.tables import STAGING
 from reelstar.streaming.feeds import stream_source
 
+#: Size of the files read in one micro-batch; one file at least.
+BATCH_BYTES = 64 << 20
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -30,14 +33,16 @@ LANDING_SCHEMA = T.StructType([
 
 
 def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-           max_files_per_trigger: int = 1, available_now: bool = True):
+           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (and, with ``available_now``, finish) the ingest of a landing folder.
 
+    ``max_files_per_trigger`` limits a batch by its number of files instead of their size.
+
     Output: ``<out_dir>/staging/<kind>/batch_id=<n>`` with typed rows plus
     ``file_name`` and ``line_no``, and ``<out_dir>/quarantine/batch_id=<n>``.
     Returns the streaming query.
     """
-    source = stream_source(spark, landing_dir, LANDING_SCHEMA, max_files_per_trigger)
+    source = stream_source(spark, landing_dir, LANDING_SCHEMA, max_files_per_trigger, BATCH_BYTES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = landing.judge_lines(batch).persist()

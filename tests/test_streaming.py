@@ -104,3 +104,19 @@ def test_landing_ingest_equals_batch_loads(spark, tables, scratch):
     for kind, (loaded, bad) in summary.items():
         assert loaded == landing.load_kind(lines, kind).count()
         assert bad == rejected.get(kind, 0)
+
+
+def test_small_landed_files_share_a_batch(spark, scratch, monkeypatch):
+    # made-up delivery: nine files of one line each, one of them with a field too many
+    rows = [(f"genre/genre-{i:03}.csv", 1, "Drama;tt1;x" if i == 4 else f"tt{i};Drama") for i in range(9)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    lines = lines.withColumn("arrived_at", F.lit("2026-12-01 00:00:00").cast("timestamp_ntz")).withColumn("part", F.col("file_name"))
+    lines.repartition("part").write.partitionBy("part").parquet(f"{scratch}/landing")
+    ingested = lambda out: {r.kind: (r.rows_loaded, r.rows_rejected) for r in landing_stream.ingest_summary(spark, out).collect()}["genre"]
+    landing_stream.ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert len([n for n in os.listdir(f"{scratch}/out/quarantine") if n.startswith("batch_id=")]) == 1
+    assert ingested(f"{scratch}/out") == (8, 1)
+    monkeypatch.setattr(landing_stream, "BATCH_BYTES", 4000)  # a file or a few at a time
+    landing_stream.ingest(spark, f"{scratch}/landing", f"{scratch}/small", f"{scratch}/other")
+    assert len([n for n in os.listdir(f"{scratch}/small/quarantine") if n.startswith("batch_id=")]) > 1
+    assert ingested(f"{scratch}/small") == (8, 1)
