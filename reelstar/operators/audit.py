@@ -3,8 +3,8 @@
 The source declares primary keys, foreign keys, NOT NULL rules and text
 lengths but loads data that breaks them.  These operators turn each rule into
 a report: duplicate key values, orphan references, and rule-breaking row
-counts.  All are single aggregations or anti-joins, so they scale with the
-tables and combine map-side.
+counts.  All are single aggregations, so they scale with the tables and combine
+map-side.
 """
 
 from __future__ import annotations
@@ -32,14 +32,12 @@ def duplicate_keys(df: DataFrame, keys: list[str], table_name: str) -> DataFrame
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, fk_name: str) -> DataFrame:
     """Distinct non-NULL child values with no parent row, and the child rows holding each.
 
-    Child values are counted first (one row per value), then anti-joined to
-    the distinct parent keys, so the join sees each value once.
+    Values of both tables are counted together, so a task holds one sum per value instead of the sorted sides of a join.
     """
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("orphan_value")).agg(
-        F.count(F.lit(1)).alias("orphan_rows")
-    )
-    keys = parent.select(F.col(parent_column).alias("orphan_value")).distinct()
-    return values.join(keys, "orphan_value", "left_anti").select(
+    held = child.where(F.col(column).isNotNull()).select(F.col(column).alias("orphan_value"), F.lit(1).alias("held"))
+    known = parent.select(F.col(parent_column).alias("orphan_value"), F.lit(0).alias("held"))
+    values = held.unionByName(known).groupBy("orphan_value").agg(F.sum("held").alias("orphan_rows"), F.min("held").alias("least"))
+    return values.where("least = 1").select(
         F.lit(fk_name).alias("fk"), "orphan_value", F.col("orphan_rows").cast("bigint")
     )
 

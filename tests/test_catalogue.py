@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelstar.operators import audit
 from reelstar.plans import etl, jobs
 from reelstar.sources.tables import read_staging
 
@@ -78,6 +79,14 @@ def test_genre_labels_take_their_commonest_spelling(spark, tables, scale):
     assert {tuple(r) for r in jobs.genre_label_normalization(spark, tables(scale)).collect()} == want
 
 
+def test_orphans_are_counted_without_a_join(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), ("B",), (None,), ("c",)], "ref string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,), ("c",), ("d",)], "id string")
+    found = audit.orphans(child, "ref", parent, "id", "child.ref")
+    assert {tuple(r) for r in found.collect()} == {("child.ref", "b", 2), ("child.ref", "B", 1)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_similar_titles_are_found(spark, tables):
     titles = {" ".join(r.title.split()).casefold() for r in rows(spark, tables("sf0.001"), "movie") if r.title is not None}
     made_up = ["The Longest Road Home From Town", "the longest road  home from towns", "Stra\u00dfe der Nacht", "STRASSE DER NACHT", "No"]
