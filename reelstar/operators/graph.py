@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "node", F.coalesce("root", "node").alias("component")
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("node", "component", "component_size")
+    return _cut(labels.join(sizes, "component").select("node", "component", "component_size"))
 
 
 def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.text import collapse_spaces, label_key, person_name_key
 from reelstar.operators.graph import connected_components, hop_distances, memberships, pagerank
 from reelstar.operators.similarity import similar_pairs
+from reelstar.session import small_tasks
 
 PLACEHOLDER = "nm000000000000"  # the person id that stands for uncredited people
 
@@ -26,13 +27,15 @@ def credit_edges(role_mapping: DataFrame, director_mapping: DataFrame) -> DataFr
 
 def collaboration_components(role_mapping: DataFrame, director_mapping: DataFrame) -> DataFrame:
     """Connected component (smallest reachable id) and its size for every credited person."""
-    cc = connected_components(credit_edges(role_mapping, director_mapping))
+    with small_tasks(role_mapping, director_mapping):
+        cc = connected_components(credit_edges(role_mapping, director_mapping))
     return cc.select(F.col("node").alias("name_id"), "component", "component_size")
 
 
 def degrees_from_person(role_mapping: DataFrame, director_mapping: DataFrame, source: str = PLACEHOLDER) -> DataFrame:
     """Co-credit distance from ``source`` to every reachable person."""
-    d = hop_distances(credit_edges(role_mapping, director_mapping), source)
+    with small_tasks(role_mapping, director_mapping):
+        d = hop_distances(credit_edges(role_mapping, director_mapping), source)
     return d.select(F.col("node").alias("name_id"), "distance")
 
 
@@ -47,7 +50,8 @@ def person_duplicate_clusters(person: DataFrame) -> DataFrame:
     keyed = person.where(F.col("name").isNotNull() & F.col("date_of_birth").isNotNull()).select(
         "name_id", F.concat_ws("|", person_name_key(F.col("name")), F.col("date_of_birth").cast("string")).alias("key")
     )
-    cc = connected_components(memberships(keyed, "name_id", "key"))
+    with small_tasks(person):
+        cc = connected_components(memberships(keyed, "name_id", "key"))
     return cc.where(F.col("component_size") >= 2).select(
         F.col("node").alias("name_id"), F.col("component").alias("cluster"), F.col("component_size").alias("size")
     )

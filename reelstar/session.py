@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows of the inputs for each partition that a shuffle starts with, in work of :func:`small_tasks`.
+TASK_ROWS = 250_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "reelstar") -> SparkSession:
@@ -54,6 +59,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def small_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """What runs in this block gives a task a bounded share of the rows, however many ``inputs`` hold.
+
+    Ids and repeated values compress so well that a shuffle partition of Spark's usual 64 MB takes gigabytes once a
+    task sorts or groups it.  Only what is written or checkpointed within the block counts.
+    """
+    conf = inputs[0].sparkSession.conf
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(conf.get(first, None) or conf.get("spark.sql.shuffle.partitions"))
+    wanted = {
+        first: str(max(usual, sum(i.count() for i in inputs) // TASK_ROWS)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    before = {name: conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/reelstar/{purpose}-{uuid.uuid4().hex[:12]}"
