@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reelstar import session
-from reelstar.plans import network
+from reelstar.plans import jobs, network
+from reelstar.sources.tables import read_table
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -34,3 +35,11 @@ def test_components_start_with_partitions_for_their_rows(spark, seen):
     sizes = {r.component_size for r in network.collaboration_components(credits, credits).collect()}
     assert (found, sizes) == (["40"], {2})
     assert spark.conf.get(PARTITIONS, None) is None
+
+
+def test_merged_credits_start_with_partitions_for_their_rows(spark, seen, tables):
+    watch, found = seen
+    watch(jobs, "publish")
+    rows = sum(read_table(spark, tables("odd"), name).count() for name in ("role_mapping", "director_mapping"))
+    assert jobs.merged_credits(spark, tables("odd")).count() > 0
+    assert found[-1] == str(rows // 2) and rows > 16
