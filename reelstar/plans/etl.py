@@ -19,6 +19,7 @@ from reelstar.operators.bags import bag_changes
 from reelstar.operators.topk import numbered
 from reelstar.plans import changes, dashboard, refresh, star
 from reelstar.plans.loads import load_lines
+from reelstar.session import small_tasks
 from reelstar.sources import landing
 from reelstar.sources.delimited import delivered_records
 from reelstar.sources.tables import STAGING, Staging
@@ -143,10 +144,11 @@ def merged_staging(staging: Staging, landing_lines: DataFrame) -> Staging:
 def refresh_star_after_delivery(spark: SparkSession, staging: Staging, landing_lines: DataFrame, namespace: str,
                                 as_of: str | None = None) -> DataFrame:
     """Store the star of ``staging``, merge a delivery, and refresh the rows that it touches; returns rows per table."""
-    refresh.store_star(staging, namespace)
-    merged = publish_staging(merged_staging(staging, landing_lines), f"{namespace}_staging")
-    delivered = publish_staging(delivered_staging(landing_lines), f"{namespace}_delivered")
-    refresh.refresh_star(merged, delivered, namespace)
+    with small_tasks(*staging.tables().values()):
+        refresh.store_star(staging, namespace)
+        merged = publish_staging(merged_staging(staging, landing_lines), f"{namespace}_staging")
+        delivered = publish_staging(delivered_staging(landing_lines), f"{namespace}_delivered")
+        refresh.refresh_star(merged, delivered, namespace)
     return star_counts(spark, refresh.current_star(spark, namespace, as_of))
 
 

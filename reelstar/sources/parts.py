@@ -37,7 +37,7 @@ def write_parts(rows: DataFrame, key: str, touched: list[int], path: str) -> Non
     version = f"{path}/v={number:014d}-{uuid.uuid4().hex[:8]}"
     for part in touched:
         make_folder(spark, f"{version}/part={part}")
-    rows.withColumn("part", part_of(key)).repartition("part").write.partitionBy("part").mode("append").parquet(version)
+    rows.withColumn("part", part_of(key)).hint("rebalance", "part").write.partitionBy("part").mode("append").parquet(version)
 
 
 def read_parts(spark: SparkSession, path: str, schema: str, only: list[int] | None = None) -> DataFrame:

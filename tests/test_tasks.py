@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar import session
 from reelstar.plans import jobs, network
+from reelstar.sources.parts import parts_of, read_parts, write_parts
 from reelstar.sources.tables import read_table
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -43,3 +47,12 @@ def test_merged_credits_start_with_partitions_for_their_rows(spark, seen, tables
     rows = sum(read_table(spark, tables("odd"), name).count() for name in ("role_mapping", "director_mapping"))
     assert jobs.merged_credits(spark, tables("odd")).count() > 0
     assert found[-1] == str(rows // 2) and rows > 16
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(400_000).select(F.lit("one").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    with session.small_tasks(rows):
+        write_parts(rows, "id", parts_of(rows.limit(1), "id"), f"{scratch}/table")
+    assert len(glob.glob(f"{scratch}/table/*/part=*/*.parquet")) > 1
+    stored = read_parts(spark, f"{scratch}/table", "id string, value string")
+    assert (stored.count(), stored.distinct().count()) == (400_000, 400_000)
