@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstar import session
 from reelstar.plans import jobs, network
 from reelstar.sources.parts import parts_of, read_parts, write_parts
-from reelstar.sources.tables import read_table
+from reelstar.sources.tables import STAGING
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -41,12 +41,15 @@ def test_components_start_with_partitions_for_their_rows(spark, seen):
     assert spark.conf.get(PARTITIONS, None) is None
 
 
-def test_merged_credits_start_with_partitions_for_their_rows(spark, seen, tables):
+def test_merged_credits_start_with_partitions_for_their_rows(spark, seen, scratch):
     watch, found = seen
     watch(jobs, "publish")
-    rows = sum(read_table(spark, tables("odd"), name).count() for name in ("role_mapping", "director_mapping"))
-    assert jobs.merged_credits(spark, tables("odd")).count() > 0
-    assert found[-1] == str(rows // 2) and rows > 16
+    credits = _credits(spark)
+    for table in STAGING:
+        rows = credits.select(*table.column_names) if table.name.endswith("mapping") else spark.createDataFrame([], table.schema())
+        rows.write.parquet(f"{scratch}/{table.name}.parquet")
+    assert jobs.merged_credits(spark, scratch).count() == 80
+    assert found[-1] == "40"
 
 
 def test_a_large_part_is_written_by_several_tasks(spark, scratch):
