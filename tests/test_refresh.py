@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from reelstar.operators.bags import bag_changes, range_changes
 from reelstar.plans import etl, refresh
 from reelstar.session import folders_in
-from reelstar.sources.tables import read_staging, read_table
+from reelstar.sources.tables import STAGING, Staging, read_staging, read_table
 from reelstar.sources.warehouse import table_path, version_folders
 
 AS_OF = "2027-01-01"
@@ -36,3 +41,40 @@ def test_refreshes_equal_a_full_rebuild(spark, tables):
     assert_equals_rebuild(spark, again, "refresh_star")
     written = [folders_in(spark, version_folders(spark, table_path(spark, "refresh_star", name))[-1]) for name in ("movies", "people")]
     assert [len(parts) for parts in written] == [1, 1]
+
+
+def _made_up(spark, days, ratings):
+    """Staging with one director and two genres for every movie; ``days`` has the movies' days in January 1990."""
+    rows = {
+        "movie": [(m, m, 1990, date(1990, 1, day) if day else None, 90, None, 5, "x", None) for m, day in days.items()],
+        "person": [("p1", "One", 170, None, None), ("p2", "Two", None, date(1950, 1, 1), None)],
+        "ratings": [(m, Decimal("7.5"), 10, Decimal("8.0")) for m in ratings],
+        "director_mapping": [(m, f"p{1 + i % 2}") for i, m in enumerate(days)],
+        "genre": [(g, m) for m in days for g in ("Drama", "Crime")],
+        "role_mapping": [("m0", "p1", "actor"), ("m0", "p2", "actor")],
+    }
+    return Staging(**{t.name: spark.createDataFrame(rows[t.name], ", ".join(f"{c.name} {c.type}" for c in t.columns)) for t in STAGING})
+
+
+def test_changes_of_a_compact_star_equal_those_of_its_rows(spark):
+    days = {f"m{i}": 9 for i in range(12)} | {"m12": None, "m13": 20, "m14": 20}
+    later = {m: day for m, day in days.items() if m != "m3"} | {"m5": 2, "m15": 9}
+    stars = (_made_up(spark, days, days), _made_up(spark, later, [*later, "m13"]))
+    whole = [etl.publish_star(s, f"changes_whole_{i}", AS_OF) for i, s in enumerate(stars)]
+    compact = [etl.publish_compact_star(s, f"changes_compact_{i}", AS_OF) for i, s in enumerate(stars)]
+    rows = lambda pair: Counter((r.table_name, *r.row_values, r.change, r.copies_before, r.copies_after) for r in etl.star_changes(*pair).collect())
+    expected = rows(whole)
+    assert rows(compact) == expected
+    assert {key[-3] for key in expected if key[0] == "fact_movie"} == {"added", "removed", "changed"}
+    assert whole[0]["fact_movie"].count() == 2 * (12 * 12 + 2 * 2)
+    assert compact[0]["fact_ranges"].count() == 2 * (12 + 2)
+
+
+def test_ranges_of_ids_change_like_their_rows(spark):
+    ranges = [(k, a, b) for k, (a, b) in enumerate([(1, 9), (1, 9), (1, 9), (5, 6), (3, 4), (1, 2)])] + [(1, 1, 9)]
+    later = [(k, a, b) for k, (a, b) in enumerate([(1, 9), (4, 6), (10, 12), (1, 9), (4, 8)])] + [(7, 2, 3)]
+    frames = [spark.createDataFrame(rows, "k long, first long, last long") for rows in (ranges, later)]
+    single = lambda frame: frame.select("k", F.explode(F.sequence("first", "last")).alias("id"))
+    expected = bag_changes(*map(single, frames), "k").select("k", "id", "change", "copies_before", "copies_after")
+    found = range_changes(*frames, "k").select("k", F.explode(F.sequence("first", "last")).alias("id"), "change", "copies_before", "copies_after")
+    assert sorted(found.collect()) == sorted(expected.collect())
