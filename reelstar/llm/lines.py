@@ -105,18 +105,21 @@ def _pairs(heads: DataFrame, late: DataFrame, similarity: float) -> DataFrame:
     """All pairs of a line ``x`` and a later line ``y`` that pass the filters, where ``y`` is not known to be ``late``."""
     known = heads.join(late.withColumn("late", F.lit(True)), "id", "left")
     rows = known.select(
-        F.struct("spot", "id").alias("at"), "n", "bits", "half", F.col("late").isNull().alias("open"), F.posexplode("prefix").alias("place", "token")
+        "id", "spot.doc_id", "spot.line_no", "n", "bits", "half", F.col("late").isNull().alias("open"), F.posexplode("prefix").alias("place", "token")
     )
     a, b = rows.alias("a"), rows.alias("b")
     n, m = F.col("a.n"), F.col("b.n")
+    at = lambda r: F.struct(F.col(f"{r}.doc_id").isNull(), F.col(f"{r}.doc_id"), F.col(f"{r}.line_no"), F.col(f"{r}.id"))
+    in_order = at("a") < at("b")
     near = (
         (F.col("a.token") == F.col("b.token"))
-        & F.col("b.open")
         & (F.least(n - F.col("a.place"), m - F.col("b.place")) >= similarity / (1 + similarity) * (n + m) - SLACK)  # words that similar sets share
         & _may_match("a", "b", similarity)
-        & (F.col("a.at") < F.col("b.at"))
+        & (F.col("a.id") < F.col("b.id"))
+        & F.when(in_order, F.col("b.open")).otherwise(F.col("a.open"))  # needs the same columns of both sides, so rows are shuffled once
     )
-    return a.join(b, near).select(F.col("a.at.id").alias("x"), F.col("b.at.id").alias("y")).distinct()
+    pair = [F.when(in_order, F.col(f"{r}.id")).otherwise(F.col(f"{q}.id")).alias(c) for r, q, c in ("abx", "bay")]
+    return a.join(b, near).select(*pair).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, folder: str, similarity: float) -> DataFrame:

@@ -57,6 +57,16 @@ def test_lines_equal_a_plain_search(spark):
     assert sum(found.values()) > 10
 
 
+def test_settled_near_copies_are_not_compared_again(spark):
+    words = sentences(3, 1, 30)[0].split()
+    copies = [(i, " ".join(words[:i] + ["changed"] + words[i + 1 :])) for i in range(30)]
+    found = lines._lines(table(spark, copies))
+    heads = lines._heads(found, lines._rarity(table(spark, copies)), 0.8).cache()
+    late = heads.where("spot.doc_id > 0").select("id")
+    assert lines._pairs(heads, late.limit(0), 0.8).count() == 30 * 29 / 2
+    assert lines._pairs(heads, late, 0.8).count() == 0
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     documents = table(spark, [(1, "a b c\nd e f"), (2, "a b c\n\nnew line"), (3, "d e f"), (4, None)])
     cleaned = lines.drop_repeated_lines(documents)
