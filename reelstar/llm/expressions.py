@@ -15,13 +15,18 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def split_words(text: Column) -> Column:
+    """Lower-cased words of a text, and an empty one where it starts or ends with white space."""
+    return F.split(F.lower(text), "[ \t\n\x0b\f\r]+")
+
+
 def words_in(text: Column) -> Column:
     """Lower-cased words of a text; one empty word if it has none."""
-    return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(SPACES)), "[ \t\n\x0b\f\r]+")
+    return split_words(F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES)))
 
 
 def has_word(text: Column) -> Column:
-    return F.btrim(text, F.lit(SPACES)) != ""
+    return F.ltrim(text, F.lit(SPACES)) != ""  # stops at the first word; trimming both ends reads the whole text
 
 
 def row_key() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.llm import contamination, lines, passages, spans
 from tests.llm.corpus import WORD, bag, sentences, table, texts
@@ -67,6 +68,20 @@ def test_settled_near_copies_are_not_compared_again(spark):
     assert lines._pairs(heads, late, 0.8).count() == 0
 
 
+def test_lines_have_the_same_words_whatever_white_space_parts_them(spark):
+    texts = ["Two words", "  two   WORDS two ", "two\twords", "\x0btwo\f \rwords\t", "İki ΣΑΣ\u00a0x  y", "one"]
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select("line", lines._names(F.col("line")).alias("names"))
+    hashed = {w: spark.range(1).select(F.xxhash64(F.lit(w))).first()[0] for t in texts for w in WORD.findall(t.lower())}
+    assert {r.line: sorted(r.names) for r in found.collect()} == {t: sorted({hashed[w] for w in WORD.findall(t.lower())}) for t in texts}
+
+
+def test_words_of_a_line_are_sorted_by_compiled_code(spark):
+    documents = table(spark)
+    heads = lines._heads(lines._lines(documents), lines._rarity(documents), 0.8)
+    plan = heads._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "transform(array(" not in plan  # Spark interprets all that a function over an array holds
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     documents = table(spark, [(1, "a b c\nd e f"), (2, "a b c\n\nnew line"), (3, "d e f"), (4, None)])
     cleaned = lines.drop_repeated_lines(documents)
